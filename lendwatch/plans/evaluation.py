@@ -14,16 +14,14 @@ ordered steps run bucketed (see :mod:`lendwatch.operators.ordered`).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.functions.common import count_when, f_beta, is_error_row, month_text, ratio0
 from lendwatch.operators import evaluation as ev
 from lendwatch.operators.ordered import exact_percentiles
-from lendwatch.session import prepare, store_dir
-from lendwatch.sources.stores import write_metrics
+from lendwatch.session import prepare
+from lendwatch.sources.stores import store_path, write_metrics
 from lendwatch.sources.tables import read_table
 
 VERSION = ["model_name", "model_version"]
@@ -130,8 +128,8 @@ def evaluate_pairs(pairs: DataFrame, group_cols=VERSION, beta: float = 2.0) -> D
 def evaluate_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every logged model version against its matured labels and store the rows.
 
-    The rows are also written to the evaluation store, replacing earlier rows
-    of the same model, version, dataset and window, so reruns never duplicate.
+    The rows are also appended to the evaluation store as one run; for each
+    model, version, dataset and window the latest run supersedes earlier rows.
     """
     result = evaluate_pairs(_pairs(spark, data_dir))
     stored = result.select(
@@ -142,8 +140,7 @@ def evaluate_production(spark: SparkSession, data_dir: str) -> DataFrame:
         *[c for c in result.columns if c not in VERSION],
         F.current_timestamp().alias("computed_at"),
     )
-    path = os.path.join(store_dir(spark), "evaluation_metrics")
-    write_metrics(stored, path, replace_key=[*VERSION, "dataset_name", "window_start", "window_end"])
+    write_metrics(stored, store_path(spark, "evaluation_metrics"), [*VERSION, "dataset_name", "window_start", "window_end"])
     return result
 
 

@@ -1,25 +1,43 @@
-"""Append-only Parquet stores: metrics, alerts, logs, snapshots and labels.
+"""Append-only Parquet stores: stored tables, metrics, alerts, logs, snapshots and labels.
 
-Parquet has no transactions, so every writer is idempotent instead:
+Parquet has no transactions and the jobs never delete files, so every store
+is a log of runs:
 
-* :func:`write_metrics` replaces the rows of a logical key by overwriting
-  only the partitions that key hashes to (dynamic partition overwrite);
-* :func:`append_new` appends only rows whose stable id is not stored yet, so
-  a rerun or a retried batch adds nothing.
+* :func:`write_run` appends a table under a new ``run_id`` partition and
+  reads back exactly that run (a lineage cut that survives lost executors);
+* :func:`write_metrics` appends rows; with a replace key, readers see only the
+  latest run of each key (:func:`current_rows`), which is how a rerun
+  "replaces" earlier rows without removing them;
+* :func:`append_new` appends only rows whose stable id is not stored yet, so a
+  rerun or a retried batch adds nothing.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendwatch.session import store_dir
+
+
+def new_run_id() -> str:
+    """Sortable, unique id of one run of one job."""
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def store_path(spark: SparkSession, name: str) -> str:
+    root = store_dir(spark)
+    return f"{root}/{name}" if "://" in root else os.path.join(root, name)
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith((".", "_")) or n == "_SUCCESS" for n in os.listdir(path))
+        return os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -31,23 +49,32 @@ def read_store(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(path) if _exists(spark, path) else None
 
 
-def write_metrics(df: DataFrame, path: str, replace_key: Sequence[str] | None = None) -> None:
-    """Append metric rows; with ``replace_key``, first drop stored rows of the same key.
+def write_run(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as a new run of table ``name`` and return that run read back."""
+    rid = new_run_id()
+    path = store_path(spark, name)
+    df.withColumn("run_id", F.lit(rid)).write.mode("append").partitionBy("run_id", *partition_by).parquet(path)
+    return spark.read.parquet(path).where(F.col("run_id") == rid).drop("run_id")
+
 
-    Rows are partitioned by a hash of the key (nulls compare equal, so a
-    missing window bound matches a missing bound), and only the partitions
-    present in ``df`` are overwritten.
+def write_metrics(df: DataFrame, path: str, replace_key: Sequence[str] | None = None) -> str:
+    """Append metric rows as one run; returns the run id.
+
+    With ``replace_key`` the new rows supersede stored rows of the same key
+    for readers using :func:`current_rows` (null key parts match each other).
     """
-    if not replace_key:
-        df.write.mode("append").parquet(path)
-        return
-    keyed = df.withColumn("key_hash", F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in replace_key]))))
-    (
-        keyed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("key_hash")
-        .parquet(path)
-    )
+    rid = new_run_id()
+    out = df.withColumn("run_id", F.lit(rid))
+    if replace_key:
+        out = out.withColumn("replace_key", F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in replace_key]))))
+    out.write.mode("append").parquet(path)
+    return rid
+
+
+def current_rows(stored: DataFrame) -> DataFrame:
+    """Rows of the latest run of each replace key (stores written with a replace key)."""
+    latest = stored.groupBy("replace_key").agg(F.max("run_id").alias("run_id"))
+    return stored.join(latest, ["replace_key", "run_id"], "left_semi")
 
 
 def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> int:
@@ -68,3 +95,9 @@ def append_new(spark: SparkSession, df: DataFrame, path: str, key: Sequence[str]
         return added
     finally:
         new.unpersist()
+
+
+def latest_window(df: DataFrame, key: Sequence[str], order: Sequence) -> DataFrame:
+    """Keep the first row per key under ``order`` (a per-key window, never global)."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
