@@ -130,3 +130,30 @@ def exact_percentiles(
         ],
     )
     return out.drop("_all") if not group_cols else out
+
+
+def exact_percentiles_of(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    spec: dict[str, tuple[str, float]],
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Exact percentiles of several columns in one pass.
+
+    ``spec`` maps an output name to ``(column, quantile)``. The columns are
+    unpivoted into (group, column, value) rows, so one bucketed ranking
+    serves all of them. Returns one row per group that has any value.
+    """
+    cols = sorted({c for c, _ in spec.values()})
+    long = df.select(
+        *group_cols,
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("_metric"), F.col(c).cast("double").alias("_value")) for c in cols])
+        ).alias("_m"),
+    ).select(*group_cols, "_m._metric", "_m._value")
+    qs = {name: q for name, (_, q) in spec.items()}
+    per = exact_percentiles(long, [*group_cols, "_metric"], "_value", qs, n_buckets)
+    picks = [F.max(F.when(F.col("_metric") == c, F.col(name))).alias(name) for name, (c, _) in spec.items()]
+    if group_cols:
+        return per.groupBy(*group_cols).agg(*picks)
+    return per.agg(*picks)
