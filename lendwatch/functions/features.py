@@ -214,7 +214,7 @@ def serving_derived_features() -> list[Column]:
     )
 
 
-def build_model_features(applications: DataFrame, keep_id: bool = True) -> DataFrame:
+def build_model_features(applications: DataFrame, keep_id: bool = True, keys: tuple[str, ...] = ()) -> DataFrame:
     """80 raw application columns in, the 98 ordered model features out (plus the key when kept).
 
     Missing raw inputs are added as typed nulls so the projection works on
@@ -230,7 +230,7 @@ def build_model_features(applications: DataFrame, keep_id: bool = True) -> DataF
     if missing:
         base = base.select("*", *[F.lit(None).cast(app_types[c]).alias(c) for c in missing])
     enriched = base.select("*", *serving_derived_features())
-    return enriched.select(*(["SK_ID_CURR"] if keep_id else []), *MODEL_FEATURES)
+    return enriched.select(*keys, *(["SK_ID_CURR"] if keep_id else []), *MODEL_FEATURES)
 
 
 # ---- child-table features ----------------------------------------------------

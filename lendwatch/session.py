@@ -9,7 +9,6 @@ folder only when it runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,18 +43,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts, taken from ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts, stores and stream state, from ``spark.checkpoint.dir``.
 
     When the setting is absent and the session runs in local mode, a new
     private folder is created and registered; on a cluster the setting is
     required, since a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
-        return current
+        return current.rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="lendwatch-ckpt-")
@@ -68,18 +67,7 @@ def store_dir(spark: SparkSession) -> str:
     """Root folder of the stores the jobs append to (logs, metrics, alerts)."""
     root = spark.conf.get(STORE_CONF, None)
     if root:
-        return root
-    root = os.path.join(checkpoint_dir(spark), "stores")
+        return root.rstrip("/")
+    root = f"{checkpoint_dir(spark)}/stores"
     spark.conf.set(STORE_CONF, root)
     return root
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of one job, under the checkpoint folder."""
-    base = os.path.join(checkpoint_dir(spark), "scratch")
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
-
-    return f"{base}/{name}-{uuid.uuid4().hex}"

@@ -15,7 +15,6 @@ is a log of runs:
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -31,17 +30,17 @@ def new_run_id() -> str:
 
 
 def store_path(spark: SparkSession, name: str) -> str:
-    root = store_dir(spark)
-    return f"{root}/{name}" if "://" in root else os.path.join(root, name)
+    return f"{store_dir(spark)}/{name}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.isdir(path) and any(not n.startswith((".", "_")) for n in os.listdir(path))
+    """Whether ``path`` holds any data file or partition folder (any file system Hadoop can reach)."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    if not fs.exists(hpath):
+        return False
+    return any(not st.getPath().getName().startswith((".", "_")) for st in fs.listStatus(hpath))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
