@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwatch.session import cut_lineage
+
 DEFAULT_BUCKETS = 128
 
 
@@ -47,6 +49,8 @@ def running_totals(
     group (null for the largest).
     """
     base, keys = _group_keys(df, group_cols)
+    # the input is read three times below (sketch, windows, bucket totals): store it once
+    base = cut_lineage(base)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     bounds = base.groupBy(*keys).agg(
         F.array_distinct(F.percentile_approx(value_col, fractions, 10000)).alias("_bounds")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from lendwatch.functions.common import count_when, f_beta, is_error_row, month_text, ratio0
 from lendwatch.operators import evaluation as ev
 from lendwatch.operators.ordered import exact_percentiles
-from lendwatch.session import prepare
+from lendwatch.session import cut_lineage, prepare
 from lendwatch.sources.stores import store_path, write_metrics
 from lendwatch.sources.tables import read_table
 
@@ -88,6 +88,8 @@ def evaluate_pairs(pairs: DataFrame, group_cols=VERSION, beta: float = 2.0) -> D
             )
         ).alias("latest"),
     )
+    # the pairs are reduced to distinct scores here; every metric below reads this stored copy
+    per_score = cut_lineage(per_score)
     thr = per_score.groupBy(*g).agg(F.coalesce(F.max("latest")["threshold_used"], F.lit(0.5)).alias("thr"))
     ranked = ev.ranked_scores(per_score.select(*g, "score", "pos", "neg", "lat_sum", "lat_n"), g).join(thr, g)
     hit = F.col("score") >= F.col("thr")

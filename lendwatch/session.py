@@ -71,3 +71,14 @@ def store_dir(spark: SparkSession) -> str:
     root = f"{checkpoint_dir(spark)}/stores"
     spark.conf.set(STORE_CONF, root)
     return root
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used where a large input has just been reduced to a small aggregate that
+    several later steps read: the large scan runs once, and a lost executor
+    re-reads the stored copy instead of recomputing the scan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def test_link_labels_copies_per_prediction(spark):
 
 
 def test_append_new_is_idempotent(spark):
-    path = store_path(spark, "test_alerts_idempotence")
+    path = store_path(spark, f"test_alerts_idempotence/{uuid.uuid4().hex}")
     df = spark.createDataFrame([(1, "x"), (2, "y")], "metric_id bigint, v string")
     first = append_new(spark, df, path, ["metric_id"])
     again = append_new(spark, df, path, ["metric_id"])
