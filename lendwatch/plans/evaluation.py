@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwatch.functions.common import count_when, f_beta, is_error_row, month_text, ratio0
+from lendwatch.functions.common import count_when, f_beta, month_text, ratio0
 from lendwatch.operators import evaluation as ev
 from lendwatch.operators.ordered import exact_percentiles
 from lendwatch.session import cut_lineage, prepare

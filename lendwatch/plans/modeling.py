@@ -16,12 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwatch.functions.common import count_when, f_beta, ratio0
+from lendwatch.functions.common import count_when, ratio0
 from lendwatch.functions.features import MODEL_FEATURES, build_model_features
 from lendwatch.operators import evaluation as ev
 from lendwatch.operators import sampling as sp
 from lendwatch.operators.encoding import Encoder
-from lendwatch.operators.models import ID, LABEL, DefaultModel, fit_pipeline, input_columns, train_default
+from lendwatch.operators.models import ID, LABEL, DefaultModel, input_columns, train_default
 from lendwatch.session import prepare
 from lendwatch.sources.stores import append_new, new_run_id, store_path, write_run
 from lendwatch.sources.tables import read_table

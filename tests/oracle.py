@@ -37,13 +37,19 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     return df
 
 
+def _plain(v):
+    return None if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)) else v
+
+
 def assert_same(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-6) -> None:
     cols = list(want.columns)
     assert set(cols) <= set(got.columns), f"missing columns {set(cols) - set(got.columns)}"
     got = _norm(got[cols])
     want = _norm(want)
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
-    key = lambda d: d.astype(str).agg("|".join, axis=1)
+    def key(d):
+        return d.astype(str).agg("|".join, axis=1)
+
     got = got.iloc[np.argsort(key(got).values, kind="stable")].reset_index(drop=True)
     want = want.iloc[np.argsort(key(want).values, kind="stable")].reset_index(drop=True)
     for c in cols:
@@ -51,5 +57,4 @@ def assert_same(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-6) -> No
         if pd.api.types.is_numeric_dtype(a) and pd.api.types.is_numeric_dtype(b) and not pd.api.types.is_bool_dtype(a):
             assert np.allclose(a.astype(float), b.astype(float), rtol=rtol, atol=1e-9, equal_nan=True), c
         else:
-            norm = lambda v: None if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)) else v
-            assert [norm(v) for v in a] == [norm(v) for v in b], c
+            assert [_plain(v) for v in a] == [_plain(v) for v in b], c
