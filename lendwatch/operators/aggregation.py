@@ -50,7 +50,29 @@ def aggregate_numeric(
     base = df.where(F.col(key).isNotNull())
     if not cols:
         return base.select(key).distinct()
-    return base.groupBy(key).agg(*[_stat(c, s).alias(f"{prefix}__{c}__{s}") for c in cols for s in stats])
+    if len(cols) <= WIDE_LIMIT:
+        return base.groupBy(key).agg(*[_stat(c, s).alias(f"{prefix}__{c}__{s}") for c in cols for s in stats])
+    return _aggregate_long(base, key, prefix, cols, stats)
+
+
+WIDE_LIMIT = 12
+
+
+def _aggregate_long(base: DataFrame, key: str, prefix: str, cols: list[str], stats: Sequence[str]) -> DataFrame:
+    """The same statistics through an unpivoted (key, column, value) view and a pivot back.
+
+    Hundreds of columns times five statistics as separate aggregate
+    expressions compile into one enormous generated class; five statistics
+    over a (key, column) group compile small, and the pivot restores the
+    wide layout with one aggregate buffer per statistic.
+    """
+    long = base.select(
+        key,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("_u"),
+    ).select(key, "_u._col", "_u._v")
+    per = long.groupBy(key, "_col").agg(*[_stat("_v", s).alias(s) for s in stats])
+    wide = per.groupBy(key).pivot("_col", cols).agg(*[F.first(s).alias(s) for s in stats])
+    return wide.select(key, *[F.col(f"`{c}_{s}`").alias(f"{prefix}__{c}__{s}") for c in cols for s in stats])
 
 
 def aggregate_counts(df: DataFrame, key: str, prefix: str, id_col: str | None = None) -> DataFrame:

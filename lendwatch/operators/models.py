@@ -81,17 +81,32 @@ def make_estimator(kind: str, params: dict | None = None, weight_col: str | None
     return est
 
 
+def served_inputs(df: DataFrame, keep=(ID, LABEL)) -> DataFrame:
+    """The 98 served features of raw application rows, with the ``keep`` columns carried along."""
+    from lendwatch.functions.features import build_model_features
+
+    keys = tuple(k for k in keep if k in df.columns and k != ID)
+    return build_model_features(df, keep_id=ID in df.columns, keys=keys)
+
+
 @dataclass
 class DefaultModel:
-    """A fitted pipeline with its decision threshold and input columns."""
+    """A fitted pipeline with its decision threshold and input columns.
+
+    With ``served`` the model reads the 98 served features, derived from raw
+    application columns by the same projection at fitting and scoring time.
+    """
 
     pipeline: PipelineModel
     threshold: float
     nums: list[str]
     cats: list[str]
+    served: bool = False
 
     def score(self, df: DataFrame, keep=(ID, LABEL)) -> DataFrame:
         """Adds ``score`` (default probability) to the prepared inputs; keeps the ``keep`` columns."""
+        if self.served:
+            df = served_inputs(df, keep)
         prepared = prepare_inputs(df, self.nums, self.cats, keep)
         out = self.pipeline.transform(prepared)
         return out.select(*[k for k in keep if k in prepared.columns], vector_to_array("probability")[1].alias("score"))
@@ -101,7 +116,8 @@ class DefaultModel:
 
         Numeric slots are named by their column, one-hot slots '<column>=<level>'.
         """
-        out = self.pipeline.transform(prepare_inputs(sample.limit(1), self.nums, self.cats))
+        sample = served_inputs(sample.limit(1)) if self.served else sample.limit(1)
+        out = self.pipeline.transform(prepare_inputs(sample, self.nums, self.cats))
         attrs = out.schema["raw_features"].metadata["ml_attr"]["attrs"]
         slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
         named = []
@@ -119,7 +135,7 @@ class DefaultModel:
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
-        meta = json.dumps({"threshold": self.threshold, "nums": self.nums, "cats": self.cats})
+        meta = json.dumps({"threshold": self.threshold, "nums": self.nums, "cats": self.cats, "served": self.served})
         spark.createDataFrame([(meta,)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
 
     @classmethod
@@ -128,7 +144,7 @@ class DefaultModel:
         threshold = meta.get("threshold")
         if not isinstance(threshold, (int, float)) or not 0 < threshold < 1:
             threshold = 0.5
-        return cls(PipelineModel.load(f"{path}/pipeline"), float(threshold), meta["nums"], meta["cats"])
+        return cls(PipelineModel.load(f"{path}/pipeline"), float(threshold), meta["nums"], meta["cats"], bool(meta.get("served")))
 
 
 def fit_pipeline(train: DataFrame, kind: str = "logistic", params: dict | None = None, nums=None, cats=None, weight: str | None = None):
@@ -161,10 +177,12 @@ def train_default(
     nums=None,
     cats=None,
     with_threshold: bool = True,
+    served: bool = False,
 ) -> DefaultModel:
     """Fit a default model on labelled rows and choose its cost-minimising threshold on those rows."""
-    pipeline, nums, cats = fit_pipeline(train, kind, params, nums, cats, weight)
-    model = DefaultModel(pipeline, 0.5, nums, cats)
+    rows = served_inputs(train) if served else train
+    pipeline, nums, cats = fit_pipeline(rows, kind, params, nums, cats, weight)
+    model = DefaultModel(pipeline, 0.5, nums, cats, served)
     if with_threshold:
         model.threshold = cost_threshold(model.score(train))
     return model

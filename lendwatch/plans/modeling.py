@@ -153,11 +153,11 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, params: dict | None
     return _scored_test(model, test)
 
 
-def out_of_fold_scores(folded: DataFrame, k: int, kind: str = "logistic", params: dict | None = None) -> DataFrame:
+def out_of_fold_scores(folded: DataFrame, k: int, kind: str = "logistic", params: dict | None = None, served: bool = True) -> DataFrame:
     """Scores of each fold from a model fitted on the other folds (one distributed fit per fold)."""
     parts = []
     for f in range(k):
-        model = train_default(folded.where(F.col("fold") != f).drop("fold"), kind, params, with_threshold=False)
+        model = train_default(folded.where(F.col("fold") != f).drop("fold"), kind, params, with_threshold=False, served=served)
         parts.append(model.score(folded.where(F.col("fold") == f), keep=(ID, LABEL, "fold")))
     out = parts[0]
     for p in parts[1:]:
@@ -236,7 +236,7 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the default classifier, pick its cost-minimising threshold, save it with a drift baseline, score the test part."""
     apps = _apps(spark, data_dir)
     train, test = split(apps)
-    model = train_default(train, "logistic")
+    model = train_default(train, "logistic", served=True)
     run = new_run_id()
     model.save(store_path(spark, f"models/default/{run}"))
     save_baseline(spark, train, n=10000, seed=SEED, name=f"drift_baseline/{run}")
@@ -251,7 +251,7 @@ def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _default_model(spark: SparkSession, apps: DataFrame) -> DefaultModel:
     train, _ = split(apps)
-    return train_default(train, "logistic")
+    return train_default(train, "logistic", served=True)
 
 
 def score_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,8 +348,8 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10
     """
     apps = _apps(spark, data_dir)
     train, test = split(apps)
-    model = train_default(train, "logistic")
-    cols = model.nums + model.cats
+    model = train_default(train, "logistic", served=True)
+    cols = [c for c in apps.columns if c not in (ID, LABEL)]
     base = model.decide(model.score(test))
     baseline = base.agg(ratio0(count_when((F.col("prediction") == 1) & (F.col(LABEL) == 1)), count_when(F.col(LABEL) == 1))).first()[0]
     ranked = sp.hash_rank(test, [], ID, seed).withColumnRenamed("_rank", "_pos")

@@ -38,7 +38,7 @@ def default_model_for(spark: SparkSession, data_dir: str) -> DefaultModel:
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _MODELS:
         train, _ = split(read_table(spark, data_dir, "applications"))
-        _MODELS[key] = train_default(train, "logistic")
+        _MODELS[key] = train_default(train, "logistic", served=True)
     return _MODELS[key]
 
 
