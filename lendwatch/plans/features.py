@@ -391,6 +391,19 @@ def client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bureau_client_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: statistics of the enriched bureau credits with their monthly delinquency summary."""
+    prepare(spark)
+    return bureau_rollup(read_table(spark, data_dir, "bureau"), read_table(spark, data_dir, "bureau_balance"))
+
+
+def previous_loans_client_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per client: statistics of earlier applications with their instalment, cash and card histories."""
+    prepare(spark)
+    t = {n: read_table(spark, data_dir, n) for n in ("previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments")}
+    return previous_loans_rollup(t["previous_application"], t["pos_cash_balance"], t["credit_card_balance"], t["installments_payments"])
+
+
 def build_client_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the six history tables up per application and store the client table.
 

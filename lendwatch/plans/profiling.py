@@ -84,11 +84,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(_apps(spark, data_dir))
 
 
-def missing_value_report(profile: DataFrame) -> DataFrame:
+def missing_values(profile: DataFrame) -> DataFrame:
     """Columns with nulls, worst first."""
     return profile.where(F.col("null_count") > 0).orderBy(F.col("null_pct").desc(), "column_name")
 
 
+def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application columns that hold nulls, worst first, with their profile."""
+    return missing_values(column_profile(spark, data_dir))
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quick profile of the snapshot store (largest table) with sketched distinct counts."""
     prepare(spark)
