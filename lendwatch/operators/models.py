@@ -158,7 +158,12 @@ def fit_pipeline(train: DataFrame, kind: str = "logistic", params: dict | None =
         prepared = prepared.withColumn("_w", weight_column(prepared, LABEL, weight))
         weight_col = "_w"
     est = make_estimator(kind, params, weight_col)
-    model = build_pipeline(est, nums, cats, scale=(kind == "logistic")).fit(prepared)
+    # every stage's fit reads the prepared rows: keep them cached for the (eager) fit only
+    prepared = prepared.persist()
+    try:
+        model = build_pipeline(est, nums, cats, scale=(kind == "logistic")).fit(prepared)
+    finally:
+        prepared.unpersist()
     return model, nums, cats
 
 
