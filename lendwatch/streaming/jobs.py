@@ -51,7 +51,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
-def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as ``<root>/batch_id=<n>`` unless that batch is already there; returns whether it wrote.
 
     The rows go to a fresh staging folder that is then renamed into place, so
@@ -62,7 +62,10 @@ def write_batch_once(df: DataFrame, root: str, batch_id: int) -> bool:
     if fs.exists(target):
         return False
     staging = f"{root}/_staging-{batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staging)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
     _, src = _fs(spark, staging)
     fs.mkdirs(target.getParent())
     if not fs.rename(src, target):
@@ -177,12 +180,14 @@ def start_evaluation(spark: SparkSession, data_dir: str, folder: str, max_delay_
     pairs_root, days_root = f"{folder}/pairs", f"{folder}/daily"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, pairs_root, batch_id)
-        touched = batch.select(F.to_date("prediction_timestamp").alias("day")).distinct()
+        dated = batch.withColumn("day", F.to_date("prediction_timestamp"))
+        write_batch_once(dated, pairs_root, batch_id, ("day",))
+        touched = [r[0] for r in dated.select("day").distinct().collect()]
+        # the days one micro-batch touched: a short list; the store is partitioned by day, so only they are read
         everything = read_store(spark, pairs_root)
-        if everything is None:
+        if everything is None or not touched:
             return
-        days = everything.withColumn("day", F.to_date("prediction_timestamp")).join(touched, "day", "left_semi").drop("day")
+        days = everything.where(F.col("day").isin(*touched)).drop("day", "batch_id")
         write_batch_once(daily_confusion(days), days_root, batch_id)
 
     pairs = matched_pairs_stream(stream_table(spark, data_dir, "prediction_logs"), stream_table(spark, data_dir, "ground_truth_labels"), max_delay_days)
@@ -258,12 +263,12 @@ def start_drift(spark: SparkSession, data_dir: str, folder: str, version: str =
     rows_root, days_root = f"{folder}/snapshots", f"{folder}/daily"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, rows_root, batch_id)
+        write_batch_once(batch, rows_root, batch_id, ("window_start",))
         touched = [r[0] for r in batch.select("window_start").distinct().collect()]
-        # the touched days of one micro-batch: a short list
+        # the touched days of one micro-batch: a short list; the store is partitioned by day, so only they are read
         if not touched:
             return
-        every = read_store(spark, rows_root).where(F.col("window_start").isin(*touched))
+        every = read_store(spark, rows_root).where(F.col("window_start").isin(*touched)).drop("batch_id")
         cur = request_values(every, keys=("window_start",))
         write_batch_once(feature_drift_rows(apps, cur, ["window_start"]), days_root, batch_id)
 

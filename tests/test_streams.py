@@ -42,3 +42,19 @@ def test_restart_adds_nothing(spark, data_root):
     first = spark.read.parquet(f"{folder}/windows").count()
     jobs._await(jobs.start_serving_stats(spark, data_dir, folder))
     assert spark.read.parquet(f"{folder}/windows").count() == first
+
+
+def test_drift_stream_equals_batch_per_day(spark, data_root):
+    from lendwatch.plans.drift import current_window, feature_drift_rows, request_values
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    streamed = jobs.stream_drift(spark, data_dir)
+    rows = current_window(read_table(spark, data_dir, "feature_snapshots"), "2.0.0", "2026-06-01", "2026-07-01")
+    rows = rows.withColumn("window_start", F.date_trunc("day", "snapshot_timestamp"))
+    batch = feature_drift_rows(read_table(spark, data_dir, "applications"), request_values(rows, keys=("window_start",)), ["window_start"])
+    cols = ["window_start", "feature_name", "metric_name", "drift_detected"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
+    got = {(r.window_start, r.feature_name): r.metric_value for r in streamed.collect()}
+    want = {(r.window_start, r.feature_name): r.metric_value for r in batch.collect()}
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))
