@@ -435,6 +435,51 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("rank", F.row_number().over(rank))
 
 
+COMPARE_MODELS_SQL = (
+    "WITH "
+    + _PAIRS_SQL
+    + """,
+t AS (
+  SELECT model_name, model_version, threshold_used AS thr FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY model_name, model_version
+                                 ORDER BY prediction_timestamp DESC, request_id DESC) AS rn
+    FROM p WHERE threshold_used IS NOT NULL) WHERE rn = 1),
+v AS (SELECT DISTINCT model_name, model_version FROM p),
+th AS (SELECT v.model_name, v.model_version, COALESCE(t.thr, 0.5) AS thr
+       FROM v LEFT JOIN t ON v.model_name = t.model_name AND v.model_version = t.model_version),
+d AS (SELECT p.*, th.thr, CASE WHEN p.score >= th.thr THEN 1 ELSE 0 END AS dec
+      FROM p JOIN th ON p.model_name = th.model_name AND p.model_version = th.model_version),
+c AS (
+  SELECT model_name, model_version, MAX(thr) AS threshold,
+         SUM(CASE WHEN dec = 1 AND y = 1 THEN 1 ELSE 0 END) AS tp, SUM(CASE WHEN dec = 1 AND y = 0 THEN 1 ELSE 0 END) AS fp,
+         SUM(CASE WHEN dec = 0 AND y = 1 THEN 1 ELSE 0 END) AS fn, SUM(CASE WHEN dec = 0 AND y = 0 THEN 1 ELSE 0 END) AS tn
+  FROM d GROUP BY 1, 2),
+r AS (
+  SELECT model_name, model_version, y,
+         RANK() OVER (PARTITION BY model_name, model_version ORDER BY score)
+           + (COUNT(*) OVER (PARTITION BY model_name, model_version, score) - 1) / 2.0 AS mr
+  FROM p),
+a AS (
+  SELECT model_name, model_version,
+         CASE WHEN SUM(y) > 0 AND SUM(1 - y) > 0 THEN
+           (SUM(CASE WHEN y = 1 THEN mr ELSE 0 END) - SUM(y) * (SUM(y) + 1) / 2.0) / (SUM(y) * SUM(1 - y) * 1.0)
+         END AS roc_auc
+  FROM r GROUP BY 1, 2),
+m AS (
+  SELECT c.*, a.roc_auc,
+         CASE WHEN tp + fp = 0 THEN 0 ELSE tp * 1.0 / (tp + fp) END AS p1, CASE WHEN tp + fn = 0 THEN 0 ELSE tp * 1.0 / (tp + fn) END AS r1,
+         CASE WHEN tn + fn = 0 THEN 0 ELSE tn * 1.0 / (tn + fn) END AS p0, CASE WHEN tn + fp = 0 THEN 0 ELSE tn * 1.0 / (tn + fp) END AS r0
+  FROM c JOIN a USING (model_name, model_version))
+SELECT model_name, model_version, threshold, tp, fp, fn, tn, p1 AS precision, r1 AS recall, roc_auc, 10 * fn + fp AS cost,
+       CASE WHEN p1 + r1 = 0 THEN 0 ELSE 2 * p1 * r1 / (p1 + r1) END AS f1_class1,
+       CASE WHEN p0 + r0 = 0 THEN 0 ELSE 2 * p0 * r0 / (p0 + r0) END AS f1_class0,
+       tp + fn AS support_class1, tn + fp AS support_class0,
+       CAST(ROW_NUMBER() OVER (ORDER BY 10 * fn + fp, model_version, model_name) AS INTEGER) AS rank
+FROM m
+"""
+)
+
+
 def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sample size, ROC AUC and business cost of stored decisions per version and month."""
     pairs = _pairs(spark, data_dir).withColumn("month", month_text("prediction_timestamp"))

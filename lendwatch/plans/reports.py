@@ -446,3 +446,16 @@ SELECT model_name, model_version, current_window_start, current_window_end, MAX(
        AVG(CASE WHEN feature_name <> '__dataset__' THEN metric_value END) AS mean_feature_metric
 FROM drift_metrics GROUP BY 1, 2, 3, 4
 """
+
+
+REQUEST_TRACE_SQL = """
+WITH l AS (
+  SELECT request_id, prediction_timestamp, model_version, score FROM prediction_logs
+  WHERE client_id = 100002 AND status_code = 200
+    AND prediction_timestamp >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND prediction_timestamp < TIMESTAMPTZ '2026-07-01 00:00:00+00'),
+f AS (
+  SELECT request_id, list_sort(list(DISTINCT {'feature_name': feature_name, 'feature_value': feature_value}), 'ASC', 'NULLS FIRST') AS features
+  FROM feature_snapshots WHERE request_id IN (SELECT request_id FROM l) GROUP BY 1)
+SELECT l.request_id, l.prediction_timestamp, l.model_version, l.score, CAST(COALESCE(len(f.features), 0) AS INTEGER) AS feature_count
+FROM l LEFT JOIN f USING (request_id)
+"""

@@ -20,8 +20,10 @@ def request_checks(payload: str | Column = "payload") -> dict[str, Column]:
     p = F.col(payload) if isinstance(payload, str) else payload
     keys = F.json_object_keys(p)
     features_text = F.get_json_object(p, "$.features")
+    # the value's own JSON type decides: a string that merely looks like an object is not one
+    features_kind = F.schema_of_variant(F.from_json(p, "features VARIANT")["features"])
     feature_keys = F.when(
-        F.ltrim(features_text).startswith("{"), F.json_object_keys(features_text)
+        keys.isNotNull() & features_kind.startswith("OBJECT"), F.json_object_keys(features_text)
     )
     unknown = F.exists(keys, lambda k: ~k.isin(*ALLOWED_KEYS))
     error = (

@@ -22,6 +22,7 @@ def test_request_checks_in_order(spark):
         ("r5", '{"features": {}}'),
         ("r6", '[1, 2]'),
         ("r7", '{"SK_ID_CURR": 5.0, "features": {"a": 1, "b": "x"}}'),
+        ("r8", '{"features": "{\\"a\\": 1}"}'),
     ]
     df = spark.createDataFrame([(r, None, b, None) for r, b in bodies], "request_id string, client_id bigint, payload string, received_at timestamp")
     got = {r.request_id: r for r in parse_requests(df).collect()}
@@ -31,6 +32,7 @@ def test_request_checks_in_order(spark):
     assert got["r4"].error == "features_not_object" and got["r4"].payload_client_id is None
     assert got["r5"].error == "empty_features"
     assert got["r7"].error is None and got["r7"].payload_client_id is None and got["r7"].n_features == 2
+    assert got["r8"].error == "features_not_object" and got["r8"].n_features is None
 
 
 def test_snapshot_rows_match_json(spark):

@@ -36,3 +36,20 @@ def test_column_profiles_exact_and_approximate(spark):
         assert exact[c].distinct_count == int(pdf[c].nunique())
         assert approx[c].distinct_count == int(pdf[c].nunique())
     assert exact["s"].data_type == "string" and exact["k"].data_type == "bigint"
+
+
+def test_approx_percentiles_rank_error(spark, data_root):
+    import numpy as np
+
+    from lendwatch.plans.reports import approx_serving_percentiles
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        logs = read_table(spark, data_dir, "prediction_logs").toPandas()
+        for r in approx_serving_percentiles(spark, data_dir).collect():
+            vals = np.sort(logs[(logs.model_name == r.model_name) & (logs.model_version == r.model_version)].latency_ms.dropna().to_numpy())
+            assert r.n == len(vals)
+            for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+                assert v in set(vals)
+                lo, hi = np.searchsorted(vals, v, "left"), np.searchsorted(vals, v, "right")
+                assert min(abs(k / len(vals) - q) for k in range(lo, hi + 1)) <= 0.01 + 1.0 / len(vals)
