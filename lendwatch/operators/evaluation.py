@@ -27,12 +27,12 @@ def score_counts(
     )
 
 
-def ranked_scores(counts: DataFrame, group_cols: Sequence[str], n_buckets: int = 128) -> DataFrame:
+def ranked_scores(counts: DataFrame, group_cols: Sequence[str], n_buckets: int = 128, materialize: bool = True) -> DataFrame:
     """Adds ``pos_below``/``neg_below`` (strictly lower scores) and group totals ``P``/``N``."""
     keys = list(group_cols) or ["_all"]
     if not group_cols:
         counts = counts.withColumn("_all", F.lit(0))
-    r = running_totals(counts, keys, "score", ["pos", "neg"], n_buckets)
+    r = running_totals(counts, keys, "score", ["pos", "neg"], n_buckets, materialize=materialize)
     totals = counts.groupBy(*keys).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     out = r.join(totals, keys)
     return out if group_cols else out.drop("_all")

@@ -41,16 +41,19 @@ def running_totals(
     sum_cols: Sequence[str],
     n_buckets: int = DEFAULT_BUCKETS,
     with_next: bool = False,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``<c>_below`` = sum of ``c`` over rows of the same group with a smaller value.
 
     ``df`` must hold one row per (group, value); ``value_col`` must be non-null.
     With ``with_next`` also adds ``next_value``, the next larger value of the
-    group (null for the largest).
+    group (null for the largest). Pass ``materialize=False`` when ``df`` is
+    already a stored (checkpointed) table.
     """
     base, keys = _group_keys(df, group_cols)
     # the input is read three times below (sketch, windows, bucket totals): store it once
-    base = cut_lineage(base)
+    if materialize:
+        base = cut_lineage(base)
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     bounds = base.groupBy(*keys).agg(
         F.array_distinct(F.percentile_approx(value_col, fractions, 10000)).alias("_bounds")

@@ -91,7 +91,7 @@ def evaluate_pairs(pairs: DataFrame, group_cols=VERSION, beta: float = 2.0) -> D
     # the pairs are reduced to distinct scores here; every metric below reads this stored copy
     per_score = cut_lineage(per_score)
     thr = per_score.groupBy(*g).agg(F.coalesce(F.max("latest")["threshold_used"], F.lit(0.5)).alias("thr"))
-    ranked = ev.ranked_scores(per_score.select(*g, "score", "pos", "neg", "lat_sum", "lat_n"), g).join(thr, g)
+    ranked = ev.ranked_scores(per_score.select(*g, "score", "pos", "neg", "lat_sum", "lat_n"), g, materialize=False).join(thr, g)
     hit = F.col("score") >= F.col("thr")
     terms = ev._auc_terms(ranked)
     agg = ranked.groupBy(*g).agg(

@@ -13,6 +13,7 @@ from lendwatch.sources.tables import SCHEMAS
 
 
 def _two_clients(spark):
+    # made-up applicants carrying the hand-computed cases of the serving feature rules
     base = {f.name: None for f in SCHEMAS["applications"].fields}
     a = dict(base, SK_ID_CURR=100001, AMT_INCOME_TOTAL=100000.0, AMT_CREDIT=50000.0, AMT_ANNUITY=10000.0,
              AMT_GOODS_PRICE=45000.0, DAYS_BIRTH=-3650.0, DAYS_EMPLOYED=365243.0, DAYS_LAST_PHONE_CHANGE=0.0,
