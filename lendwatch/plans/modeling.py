@@ -194,41 +194,49 @@ def draw_settings(n: int, seed: int = SEED) -> list[dict]:
     return [{k: rnd.choice(v) for k, v in SEARCH_SPACE.items()} for _ in range(n)]
 
 
-def search_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 30, k: int = 3) -> DataFrame:
-    """Random search of boosted-tree settings by mean three-fold ROC AUC, fitted in parallel by MLlib."""
+def search_hyperparameters(spark: SparkSession, data_dir: str, trials: int = 30, k: int = 3, parallelism: int = 4) -> DataFrame:
+    """Random search of boosted-tree settings by mean k-fold ROC AUC.
+
+    Per fold, the feature stages (imputation, encoding, assembly) are fitted
+    once on that fold's training part and its rows cached; the settings are
+    then fitted concurrently (MLlib fits are distributed jobs submitted from
+    driver threads) and scored by exact ROC AUC.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml import Pipeline
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 
     from lendwatch.operators.models import build_pipeline, make_estimator, prepare_inputs
 
     lab = labelled(_apps(spark, data_dir))
     folded = folds(lab, k)
     nums, cats = input_columns(lab)
-    data = prepare_inputs(folded, nums, cats, keep=(ID, LABEL, "fold")).withColumn(
-        "_w", sp.weight_column(lab, LABEL, "ratio")
-    )
-    est = make_estimator("boosted_trees", {}, "_w")
-    pipe = build_pipeline(est, nums, cats, scale=False)
+    data = prepare_inputs(folded, nums, cats, keep=(ID, LABEL, "fold"))
     settings = draw_settings(trials)
-    maps = []
-    for s in settings:
-        grid = ParamGridBuilder()
-        for name, value in s.items():
-            grid = grid.baseOn({est.getParam(name): value})
-        maps.append(grid.build()[0])
-    cv = CrossValidator(
-        estimator=pipe,
-        estimatorParamMaps=maps,
-        evaluator=BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction"),
-        foldCol="fold",
-        numFolds=k,
-        parallelism=4,
-        seed=SEED,
-    )
-    fitted = cv.fit(data.withColumn("fold", F.col("fold").cast("int")))
-    metrics = list(fitted.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = [(i + 1, json.dumps(settings[i], sort_keys=True), float(metrics[i]), i == best) for i in range(len(metrics))]
+    # numBins=0 keeps every distinct score: the exact area, equal scores grouped (ties count half)
+    auc = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="probability", numBins=0)
+    per_fold = []
+    for f in range(k):
+        train = data.where(F.col("fold") != f)
+        valid = data.where(F.col("fold") == f)
+        stages = build_pipeline(make_estimator("boosted_trees"), nums, cats, scale=False).getStages()[:-1]
+        features = Pipeline(stages=stages).fit(train)
+        tr = features.transform(train).withColumn("_w", sp.weight_column(train, LABEL, "ratio")).select(LABEL, "raw_features", "_w").persist()
+        va = features.transform(valid).select(ID, LABEL, "raw_features").persist()
+
+        def fit_one(i: int, tr=tr, va=va, f=f):
+            est = make_estimator("boosted_trees", settings[i], "_w").setFeaturesCol("raw_features")
+            return i, f, auc.evaluate(est.fit(tr).transform(va))
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            per_fold += list(pool.map(fit_one, range(len(settings))))
+        tr.unpersist()
+        va.unpersist()
+    # one AUC per (setting, fold): a trials x k table
+    means = {i: sum(a for j, _, a in per_fold if j == i) / k for i in range(len(settings))}
+    best = max(means, key=lambda i: (means[i], -i))
+    rows = [(i + 1, json.dumps(settings[i], sort_keys=True), float(means[i]), i == best) for i in range(len(settings))]
     return spark.createDataFrame(rows, "trial int, params string, mean_auc double, is_best boolean")
 
 
