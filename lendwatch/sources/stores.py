@@ -44,16 +44,20 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None when nothing was written yet."""
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    """The stored table (schemas of all appended files merged), or None when nothing was written yet."""
+    return spark.read.option("mergeSchema", "true").parquet(path) if _exists(spark, path) else None
 
 
 def write_run(spark: SparkSession, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` as a new run of table ``name`` and return that run read back."""
+    """Store ``df`` as a new run of table ``name`` and return that run read back.
+
+    The run is read from its own folder, so its schema never mixes with
+    earlier runs of the same table written with other columns.
+    """
     rid = new_run_id()
     path = store_path(spark, name)
     df.withColumn("run_id", F.lit(rid)).write.mode("append").partitionBy("run_id", *partition_by).parquet(path)
-    return spark.read.parquet(path).where(F.col("run_id") == rid).drop("run_id")
+    return spark.read.option("basePath", f"{path}/run_id={rid}").parquet(f"{path}/run_id={rid}")
 
 
 def write_metrics(df: DataFrame, path: str, replace_key: Sequence[str] | None = None) -> str:
