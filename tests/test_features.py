@@ -1,4 +1,4 @@
-"""Served features on the two hand-computed applicants, and the 98-column contract."""
+"""Served features on two hand-computed applicants, and the 98-column layout."""
 
 from __future__ import annotations
 

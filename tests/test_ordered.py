@@ -48,7 +48,7 @@ def test_roc_auc_exact_with_ties(spark):
 def test_reference_evaluation_case(spark):
     from lendwatch.plans.evaluation import evaluate_pairs
 
-    # the three logged decisions of the reference's evaluation test
+    # three made-up logged decisions with hand-computed metrics
     pairs = spark.createDataFrame(
         [("r1", "m", "v", 0.2, 0.5, 100.0, 0, "2024-01-01 00:00:00"),
          ("r2", "m", "v", 0.8, 0.5, 120.0, 1, "2024-01-02 00:00:00"),
