@@ -122,6 +122,9 @@ def _scored_test(model: DefaultModel, test: DataFrame) -> DataFrame:
     return model.score(test).select(ID, LABEL, "score")
 
 
+LOGISTIC_REG = 0.05
+
+
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded, oversampled (SMOTE) logistic regression fitted on the training part; scores of the test part."""
     from lendwatch.operators.smote import oversample_encoded
@@ -129,7 +132,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split(_apps(spark, data_dir))
     nums, cats = input_columns(train)
     augmented = oversample_encoded(train, nums, cats, ratio=0.5, k=5, seed=SEED)
-    model = train_default(augmented, "logistic", {"maxIter": 1000, "regParam": 0.01}, nums=nums, cats=cats)
+    model = train_default(augmented, "logistic", {"maxIter": 1000, "regParam": LOGISTIC_REG}, nums=nums, cats=cats)
     model.save(store_path(spark, f"models/logistic/{new_run_id()}"))
     return _scored_test(model, test)
 
