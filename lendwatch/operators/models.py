@@ -147,16 +147,19 @@ class DefaultModel:
         return cls(PipelineModel.load(f"{path}/pipeline"), float(threshold), meta["nums"], meta["cats"], bool(meta.get("served")))
 
 
+def _prepared_rows(train: DataFrame, nums, cats, weight: str | None) -> tuple[DataFrame, str | None]:
+    prepared = prepare_inputs(train, nums, cats)
+    if not weight:
+        return prepared, None
+    from lendwatch.operators.sampling import weight_column
+
+    return prepared.withColumn("_w", weight_column(prepared, LABEL, weight)), "_w"
+
+
 def fit_pipeline(train: DataFrame, kind: str = "logistic", params: dict | None = None, nums=None, cats=None, weight: str | None = None):
     if nums is None or cats is None:
         nums, cats = input_columns(train)
-    prepared = prepare_inputs(train, nums, cats)
-    weight_col = None
-    if weight:
-        from lendwatch.operators.sampling import weight_column
-
-        prepared = prepared.withColumn("_w", weight_column(prepared, LABEL, weight))
-        weight_col = "_w"
+    prepared, weight_col = _prepared_rows(train, nums, cats, weight)
     est = make_estimator(kind, params, weight_col)
     # every stage's fit reads the prepared rows: keep them cached for the (eager) fit only
     prepared = prepared.persist()
@@ -186,8 +189,18 @@ def train_default(
 ) -> DefaultModel:
     """Fit a default model on labelled rows and choose its cost-minimising threshold on those rows."""
     rows = served_inputs(train) if served else train
-    pipeline, nums, cats = fit_pipeline(rows, kind, params, nums, cats, weight)
-    model = DefaultModel(pipeline, 0.5, nums, cats, served)
-    if with_threshold:
-        model.threshold = cost_threshold(model.score(train))
+    if nums is None or cats is None:
+        nums, cats = input_columns(rows)
+    prepared, weight_col = _prepared_rows(rows, nums, cats, weight)
+    est = make_estimator(kind, params, weight_col)
+    # the fit's stages and the threshold search all read the prepared rows: cache them for both (eager) steps
+    prepared = prepared.persist()
+    try:
+        pipeline = build_pipeline(est, nums, cats, scale=(kind == "logistic")).fit(prepared)
+        model = DefaultModel(pipeline, 0.5, nums, cats, served)
+        if with_threshold:
+            scored = pipeline.transform(prepared).select(LABEL, vector_to_array("probability")[1].alias("score"))
+            model.threshold = cost_threshold(scored)
+    finally:
+        prepared.unpersist()
     return model
