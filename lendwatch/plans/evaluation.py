@@ -205,15 +205,13 @@ FROM m JOIN auc USING (model_name, model_version) JOIN ap USING (model_name, mod
 """
 
 
-def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every logged prediction with its labels, by request id when both sides have one, else by client id.
+def pair_labels(logs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every (prediction, non-null label) pair, by request id when both sides have one, else by client id.
 
-    The key is chosen once for the whole tables (two cheap existence probes);
-    nulls never match. An empty result is an error.
+    The key is chosen once for the whole tables (two cheap existence
+    probes); nulls never match. An empty result is an error.
     """
-    prepare(spark)
-    logs = read_table(spark, data_dir, "prediction_logs")
-    labels = read_table(spark, data_dir, "ground_truth_labels").where(F.col("true_label").isNotNull())
+    labels = labels.where(F.col("true_label").isNotNull())
     by_request = (
         len(logs.where(F.col("request_id").isNotNull()).select("request_id").limit(1).collect()) > 0
         and len(labels.where(F.col("request_id").isNotNull()).select("request_id").limit(1).collect()) > 0
@@ -229,6 +227,12 @@ def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def join_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair every logged prediction with its labels, by request id when both sides have one, else by client id."""
+    prepare(spark)
+    return pair_labels(read_table(spark, data_dir, "prediction_logs"), read_table(spark, data_dir, "ground_truth_labels"))
+
+
 JOIN_LABELS_SQL = """
 SELECT l.request_id, l.client_id, l.model_name, l.model_version, l.score, l.prediction, l.threshold_used,
        l.latency_ms, l.prediction_timestamp, g.id AS label_id, g.true_label
