@@ -527,3 +527,18 @@ FROM applications WHERE TARGET IN (0, 1)"""
     )
     + ") WHERE reason IS NOT NULL"
 )
+
+
+def _apps_types() -> list[tuple[str, str]]:
+    return [(f.name, _type_name(f.dataType)) for f in SCHEMAS["applications"].fields]
+
+
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, COUNT(*) - COUNT({c}) AS null_count, "
+    f"100.0 * (COUNT(*) - COUNT({c})) / COUNT(*) AS null_pct, COUNT(DISTINCT {c}) AS distinct_count FROM applications"
+    for c, t in _apps_types()
+)
+
+DROP_EMPTY_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT({c}) > 0 AS kept FROM applications" for c, _ in _apps_types()
+)
