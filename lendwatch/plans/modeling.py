@@ -158,10 +158,15 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, params: dict | None
 
 def out_of_fold_scores(folded: DataFrame, k: int, kind: str = "logistic", params: dict | None = None, served: bool = True) -> DataFrame:
     """Scores of each fold from a model fitted on the other folds (one distributed fit per fold)."""
-    parts = []
-    for f in range(k):
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(f: int) -> DataFrame:
         model = train_default(folded.where(F.col("fold") != f).drop("fold"), kind, params, with_threshold=False, served=served)
-        parts.append(model.score(folded.where(F.col("fold") == f), keep=(ID, LABEL, "fold")))
+        return model.score(folded.where(F.col("fold") == f), keep=(ID, LABEL, "fold"))
+
+    # the fold fits are independent distributed jobs: submit them from a few driver threads
+    with ThreadPoolExecutor(max_workers=min(k, 4)) as pool:
+        parts = list(pool.map(fit, range(k)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -438,8 +443,7 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = split(apps)
     cols = [c for c in apps.columns if c not in (ID, LABEL)]
     nums_all, cats_all = input_columns(apps)
-    out = []
-    for i in range(1, 11):
+    def one(i: int):
         share = i / 10
         kcols = cols[: math.ceil(share * len(cols))]
         nums = [c for c in nums_all if c in kcols]
@@ -455,7 +459,13 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         p = m.tp / (m.tp + m.fp) if m.tp + m.fp else 0.0
         r = m.tp / (m.tp + m.fn) if m.tp + m.fn else 0.0
         f2 = 5 * p * r / (4 * p + r) if 4 * p + r else 0.0
-        out.append((share, len(kcols), p, r, f2, auc))
+        return (share, len(kcols), p, r, f2, auc)
+
+    from concurrent.futures import ThreadPoolExecutor
+
+    # ten independent fits, submitted from a few driver threads
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        out = list(pool.map(one, range(1, 11)))
     return spark.createDataFrame(out, "share double, k int, precision double, recall double, f2 double, roc_auc double")
 
 
