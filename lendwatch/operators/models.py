@@ -133,7 +133,7 @@ class DefaultModel:
         )
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         spark = SparkSession.getActiveSession()
         meta = json.dumps({"threshold": self.threshold, "nums": self.nums, "cats": self.cats, "served": self.served})
         spark.createDataFrame([(meta,)], "meta string").write.mode("errorifexists").json(f"{path}/meta")
