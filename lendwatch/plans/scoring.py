@@ -31,14 +31,16 @@ ERROR_TEXT = {
 
 
 def default_model_for(spark: SparkSession, data_dir: str) -> DefaultModel:
-    """The default model trained on the labelled applications of ``data_dir`` (fitted once per session)."""
-    from lendwatch.plans.modeling import split
+    """The default model trained on all labelled applications of ``data_dir`` (fitted once per session).
+
+    Request scoring needs no held-out part, so every labelled row trains it.
+    """
     from lendwatch.operators.models import train_default
+    from lendwatch.plans.modeling import labelled
 
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _MODELS:
-        train, _ = split(read_table(spark, data_dir, "applications"))
-        _MODELS[key] = train_default(train, "logistic", served=True)
+        _MODELS[key] = train_default(labelled(read_table(spark, data_dir, "applications")), "logistic", served=True)
     return _MODELS[key]
 
 
