@@ -74,12 +74,23 @@ def store_dir(spark: SparkSession) -> str:
     return root
 
 
-def cut_lineage(df):
+CUT_LINEAGE_MIN_BYTES = 64 << 20
+
+
+def cut_lineage(df, min_bytes: int = CUT_LINEAGE_MIN_BYTES):
     """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
 
-    Used where a large input has just been reduced to a small aggregate that
+    Used where a large input has just been reduced to an aggregate that
     several later steps read: the large scan runs once, and a lost executor
-    re-reads the stored copy instead of recomputing the scan.
+    re-reads the stored copy instead of recomputing the scan. When the
+    optimizer estimates the plan below ``min_bytes``, recomputing it is
+    cheaper than storing it, and ``df`` is returned unchanged.
     """
+    try:
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        estimate = min_bytes
+    if estimate < min_bytes:
+        return df
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
