@@ -17,7 +17,7 @@ BLOCK_BYTES = 4 << 20
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the texts of a slice hold about ``limit`` bytes (one longer text stays whole)."""
+    """Cut batches so that a string or binary column holds about ``limit`` bytes in each (one longer value stays whole)."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -31,7 +31,7 @@ def in_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: in
 
 def utf8_view(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and where each text starts and ends; a null counts as empty."""
-    column = column.fill_null("")
+    column = column.fill_null(b"" if pa.types.is_binary(column.type) else "")
     ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
@@ -75,7 +75,7 @@ def letter_trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np
     return owner, index, distinct
 
 
-def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str, work: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str, work: Callable[[pa.RecordBatch], dict], limit: int = BLOCK_BYTES) -> DataFrame:
     """Apply ``work`` to blocks of texts, next to the kept columns.
 
     The result has a struct column ``row`` with the ``keep`` columns and the
@@ -87,7 +87,7 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, fields: str, work: Ca
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches):
+        for block in in_blocks(batches, limit=limit):
             found = work(block)
             columns = [pa.array(found[f.name], kind) for f, kind in zip(made.fields, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([block.column("row"), *columns], ["row", *made.names])

@@ -139,6 +139,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row of every group of near duplicates, the one with the smallest id.
+
+    Of rows that share an id one stays; rows with a null id all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col)
+    dropped = found.where("not kept").select(F.col(id_col).alias("dropped_id")).distinct()
+    named = docs.where(F.col(id_col).isNotNull())
+    kept = named.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti").dropDuplicates([id_col])
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among all documents: set size, component and whether the document stays."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -18,8 +18,8 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word after lower-casing A-Z, and the number of words before each text's start.
+def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words after lower-casing A-Z: their hashes, how many stand before each text's start, their first byte and end.
 
     A word is a run of bytes other than space and the control characters 9 to
     13. The hash is a polynomial in scrambled byte values, taken from running sums.
@@ -34,7 +34,7 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values * powers(BASE, len(data)), out=sums[1:])
     back = powers(INVERSE, len(data) + 1)
-    return mix((sums[stops] - sums[begins]) * back[begins] + (stops - begins).astype(np.uint64)), np.searchsorted(begins, ends)
+    return mix((sums[stops] - sums[begins]) * back[begins] + (stops - begins).astype(np.uint64)), np.searchsorted(begins, ends), begins, stops
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +43,7 @@ def shingle_sets(data: np.ndarray, ends: np.ndarray, words: int = SHINGLE_WORDS)
     A text of fewer than ``words`` words has its whole sequence as one
     shingle; a text without words has none.
     """
-    hashes, first = word_hashes(data, ends)
+    hashes, first, _, _ = word_hashes(data, ends)
     count = np.diff(first)
     sizes = np.where(count >= words, count - words + 1, np.minimum(count, 1))
     owner = np.repeat(np.arange(len(count)), sizes)
