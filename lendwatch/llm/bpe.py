@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lendwatch.llm.blocks import in_blocks, map_texts
 
@@ -234,7 +235,7 @@ def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids") -> Dat
             yield pa.RecordBatch.from_arrays([*block.columns, pa.array(texts, pa.string())], [*block.schema.names, "decoded"])
 
     rest = encoded.drop("decoded")
-    return rest.mapInArrow(run, rest.schema.add("decoded", "string"))
+    return rest.mapInArrow(run, StructType([*rest.schema.fields, StructField("decoded", StringType())]))
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
