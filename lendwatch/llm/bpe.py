@@ -26,8 +26,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lendwatch.llm.blocks import in_blocks, map_texts
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-TEXT_BYTES = 16 << 20
-WORDS_KEPT = 1_000_000
+TEXT_BYTES = 8 << 20
+WORDS_KEPT = 250_000
 
 
 def byte_characters() -> list[str]:
@@ -94,8 +94,8 @@ class PairIndexTokenizer:
     def merge_all(self, symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
         """Apply all merges in place; returns which positions still hold a symbol. ``last`` marks word ends."""
         size = len(symbols)
-        following = np.where(last, -1, np.arange(1, size + 1))
-        previous = np.arange(-1, size - 1)
+        following = np.where(last, -1, np.arange(1, size + 1, dtype=np.int32)).astype(np.int32)
+        previous = np.arange(-1, size - 1, dtype=np.int32)
         previous[1:][last[:-1]] = -1
         previous[:1] = -1
         alive = np.ones(size, bool)
@@ -115,7 +115,7 @@ class PairIndexTokenizer:
                         heapq.heappush(active, number)
                     places[number].append(at[start:stop])
 
-        extend(np.flatnonzero(~last))
+        extend(np.flatnonzero(~last).astype(np.int32))
         while active:
             rank = heapq.heappop(active)
             found = places.pop(rank)
@@ -180,7 +180,7 @@ class PairIndexTokenizer:
         for text in texts:
             # a plain space or line break never lies inside a token, so words can be encoded apart
             words = (text or "").replace("\n", " ").split(" ")
-            lines.append(np.fromiter(map(number, words), np.int64, len(words)))
+            lines.append(np.fromiter(map(number, words), np.int32, len(words)))
         if len(self.words) > known:
             self.learn([*self.words][known:])
         encoded = []
