@@ -19,9 +19,9 @@ from lendwatch.llm.components import connected, stored
 
 COSINE = 0.98
 DIMENSIONS = 64
-ROTATIONS = 8
+ROTATIONS = 16
 CODEWORDS = 256
-CAP = 0.45
+CAP = 0.5
 BLOCK_VECTORS = 512
 
 
