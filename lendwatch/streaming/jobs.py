@@ -139,6 +139,9 @@ def stream_serving_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- evaluation ----------------------------------------------------------------
 
 
+LATENESS = "3 days"  # rows arrive up to two days late, and a day is to spare
+
+
 def matched_pairs_stream(logs: DataFrame, labels: DataFrame, max_delay_days: int = 240) -> DataFrame:
     """Stream-stream interval join of successful predictions and 0/1 labels on request id.
 
@@ -149,12 +152,12 @@ def matched_pairs_stream(logs: DataFrame, labels: DataFrame, max_delay_days: int
     preds = (
         logs.where(F.col("status_code") == 200)
         .select("request_id", *VERSION, "prediction", "prediction_timestamp")
-        .withWatermark("prediction_timestamp", "1 day")
+        .withWatermark("prediction_timestamp", LATENESS)
     )
     labs = (
         labels.where(F.col("true_label").isin(0, 1) & F.col("request_id").isNotNull())
         .select(F.col("request_id").alias("label_request"), F.col("id").alias("label_id"), "true_label", "observed_at")
-        .withWatermark("observed_at", "1 day")
+        .withWatermark("observed_at", LATENESS)
     )
     cond = (
         (F.col("request_id") == F.col("label_request"))
@@ -213,10 +216,10 @@ def stream_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- scoring -----------------------------------------------------------------
 
 
-def start_scoring(spark: SparkSession, data_dir: str, folder: str, model, lateness: str = "36 hours"):
-    """Start the scoring stream: each request id is scored once, redeliveries within ``lateness`` are dropped
-    by the stream, later ones by the anti join against the stored results."""
-    from lendwatch.plans.scoring import log_request_results, score_request_batch
+def start_scoring(spark: SparkSession, data_dir: str, folder: str, model):
+    """Start the scoring stream. Every micro-batch stores the score of each request's first delivery in it;
+    a redelivery is stored as well, since the earlier one may be still to come, and readers keep the first."""
+    from lendwatch.plans.scoring import first_requests, log_request_results, score_request_batch
     from lendwatch.sources.tables import read_table
 
     apps = read_table(spark, data_dir, "applications")
@@ -224,31 +227,25 @@ def start_scoring(spark: SparkSession, data_dir: str, folder: str, model, latene
 
     def store(batch: DataFrame, batch_id: int) -> None:
         feats, scored = score_request_batch(batch, apps, model)
-        seen = read_store(spark, results_root)
-        if seen is not None:
-            scored = scored.join(seen.select("request_id"), "request_id", "left_anti")
-        if write_batch_once(scored, results_root, batch_id):
-            log_request_results(spark, feats, spark.read.parquet(f"{results_root}/batch_id={batch_id}"))
-
-    reqs = (
-        stream_table(spark, data_dir, "scoring_requests")
-        .where(F.col("request_id").isNotNull())
-        .withWatermark("received_at", lateness)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
+        bodies = first_requests(batch).select("request_id", "payload")
+        write_batch_once(scored.join(bodies, "request_id"), results_root, batch_id)
+        # the log skips what it holds, so a batch replayed after a failure completes it
+        log_request_results(spark, feats, spark.read.parquet(f"{results_root}/batch_id={batch_id}"))
+
+    reqs = stream_table(spark, data_dir, "scoring_requests").where(F.col("request_id").isNotNull())
     return reqs.writeStream.foreachBatch(store).option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests as they arrive, once per request id, with one model fixed for the run."""
-    from lendwatch.plans.scoring import default_model_for
+    from lendwatch.plans.scoring import default_model_for, first_requests
 
     prepare(spark)
     model = default_model_for(spark, data_dir)
     folder = run_folder(spark, "scoring")
     _await(start_scoring(spark, data_dir, folder, model))
     stored = read_store(spark, f"{folder}/results")
-    return stored.drop("batch_id")
+    return first_requests(stored).drop("batch_id", "payload")
 
 
 # ---- drift -------------------------------------------------------------------
@@ -256,10 +253,13 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def start_drift(spark: SparkSession, data_dir: str, folder: str, version: str = "2.0.0", start: str = "2026-06-01", end: str = "2026-07-01"):
     """Start the drift stream: store qualifying snapshot rows, then recompute the days a batch touched."""
+    from lendwatch.functions.features import MODEL_FEATURES
     from lendwatch.plans.drift import feature_drift_rows, request_values, served_rows
     from lendwatch.sources.tables import read_table
 
     apps = read_table(spark, data_dir, "applications")
+    # one fixed list, so that the rows of a day do not depend on how its files arrive
+    names = [f for f in MODEL_FEATURES if f in apps.columns]
     rows_root, days_root = f"{folder}/snapshots", f"{folder}/daily"
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -270,7 +270,7 @@ def start_drift(spark: SparkSession, data_dir: str, folder: str, version: str =
             return
         every = read_store(spark, rows_root).where(F.col("window_start").isin(*touched)).drop("batch_id")
         cur = request_values(every, keys=("window_start",))
-        write_batch_once(feature_drift_rows(apps, cur, ["window_start"]), days_root, batch_id)
+        write_batch_once(feature_drift_rows(apps, cur, ["window_start"], names=names), days_root, batch_id)
 
     snaps = served_rows(stream_table(spark, data_dir, "feature_snapshots")).where(
         (F.col("model_version") == version)

@@ -13,21 +13,16 @@ from lendwatch.sources.tables import SCHEMAS
 
 
 def _two_clients(spark):
-    # made-up applicants carrying the hand-computed cases of the serving feature rules
-    base = {f.name: None for f in SCHEMAS["applications"].fields}
-    a = dict(base, SK_ID_CURR=100001, AMT_INCOME_TOTAL=100000.0, AMT_CREDIT=50000.0, AMT_ANNUITY=10000.0,
-             AMT_GOODS_PRICE=45000.0, DAYS_BIRTH=-3650.0, DAYS_EMPLOYED=365243.0, DAYS_LAST_PHONE_CHANGE=0.0,
-             EXT_SOURCE_1=0.1, EXT_SOURCE_2=0.2, EXT_SOURCE_3=None, OBS_30_CNT_SOCIAL_CIRCLE=2.0,
-             DEF_30_CNT_SOCIAL_CIRCLE=1.0, OBS_60_CNT_SOCIAL_CIRCLE=4.0, DEF_60_CNT_SOCIAL_CIRCLE=2.0,
-             FLAG_DOCUMENT_2=1, FLAG_DOCUMENT_3=1, FLAG_DOCUMENT_4=1, FLAG_MOBIL=1, FLAG_EMP_PHONE=1, FLAG_PHONE=1,
-             REG_CITY_NOT_LIVE_CITY=1)
-    b = dict(base, SK_ID_CURR=100002, AMT_INCOME_TOTAL=0.0, AMT_CREDIT=20000.0, AMT_ANNUITY=4000.0,
-             AMT_GOODS_PRICE=0.0, DAYS_BIRTH=-7300.0, DAYS_EMPLOYED=-365.0, DAYS_LAST_PHONE_CHANGE=-100.0,
-             EXT_SOURCE_1=None, EXT_SOURCE_2=0.5, EXT_SOURCE_3=0.7, OBS_30_CNT_SOCIAL_CIRCLE=0.0,
-             DEF_30_CNT_SOCIAL_CIRCLE=0.0, OBS_60_CNT_SOCIAL_CIRCLE=0.0, DEF_60_CNT_SOCIAL_CIRCLE=0.0,
-             FLAG_DOCUMENT_5=1, FLAG_DOCUMENT_6=1, FLAG_MOBIL=1, FLAG_WORK_PHONE=1, FLAG_EMAIL=1,
-             REG_REGION_NOT_LIVE_REGION=1, REG_REGION_NOT_WORK_REGION=1, LIVE_CITY_NOT_WORK_CITY=1)
-    return spark.createDataFrame([a, b], SCHEMAS["applications"])
+    # two applicants invented for this test: a salaried driver and a pensioner without income data
+    empty = {f.name: None for f in SCHEMAS["applications"].fields}
+    driver = dict(empty, SK_ID_CURR=7, AMT_INCOME_TOTAL=240000.0, AMT_CREDIT=600000.0, AMT_ANNUITY=108000.0, AMT_GOODS_PRICE=480000.0,
+                  DAYS_BIRTH=-14610.0, DAYS_EMPLOYED=-2922.0, DAYS_LAST_PHONE_CHANGE=-61.0, EXT_SOURCE_1=0.6, EXT_SOURCE_2=0.3,
+                  EXT_SOURCE_3=0.9, OBS_30_CNT_SOCIAL_CIRCLE=7.0, DEF_30_CNT_SOCIAL_CIRCLE=2.0, OBS_60_CNT_SOCIAL_CIRCLE=7.0,
+                  DEF_60_CNT_SOCIAL_CIRCLE=0.0, FLAG_DOCUMENT_3=1, FLAG_DOCUMENT_8=1, FLAG_MOBIL=1, FLAG_EMAIL=1,
+                  LIVE_CITY_NOT_WORK_CITY=1, REG_CITY_NOT_WORK_CITY=1)
+    pensioner = dict(empty, SK_ID_CURR=8, AMT_CREDIT=90000.0, AMT_GOODS_PRICE=90000.0, DAYS_BIRTH=-25567.5, DAYS_EMPLOYED=365243.0,
+                     DAYS_LAST_PHONE_CHANGE=0.0, EXT_SOURCE_2=0.4, FLAG_PHONE=1)
+    return spark.createDataFrame([driver, pensioner], SCHEMAS["applications"])
 
 
 @pytest.fixture(scope="module")
@@ -49,30 +44,28 @@ def test_missing_raw_columns_become_nulls(spark):
     assert row.EXT_SOURCES_MEAN is None and row.DOC_COUNT == 0
 
 
-def test_client_one(served):
-    r = served[100001]
-    assert r.AGE_YEARS == pytest.approx(3650 / 365.25)
-    assert r.EMPLOYED_YEARS is None
+def test_salaried_driver(served):
+    r = served[7]
+    assert r.AGE_YEARS == pytest.approx(40.0) and r.EMPLOYED_YEARS == pytest.approx(8.0)
+    assert r.DAYS_EMPLOYED__isna == 0 and r.DAYS_LAST_PHONE_CHANGE__isna == 0
+    assert (r.CREDIT_INCOME_RATIO, r.ANNUITY_INCOME_RATIO, r.CREDIT_GOODS_RATIO) == (2.5, pytest.approx(0.45), 1.25)
+    assert r.OVER_INDEBTED_40 == 1
+    assert r.SOCIAL_DEFAULT_RATIO_30 == pytest.approx(2 / 8) and r.SOCIAL_DEFAULT_RATIO_60 == 0.0
+    assert (r.DOC_COUNT, r.CONTACT_COUNT, r.ADDRESS_MISMATCH_COUNT) == (2, 2, 2)
+    assert (r.EXT_SOURCES_MIN, r.EXT_SOURCES_MAX) == (0.3, 0.9)
+    assert r.EXT_SOURCES_MEAN == pytest.approx(0.6) and r.EXT_SOURCES_RANGE == pytest.approx(0.6)
+    assert r.EXT_SOURCES_STD == pytest.approx(math.sqrt(0.06))
+    assert r["EXT_INT__EXT_SOURCE_1_x_EXT_SOURCE_3"] == pytest.approx(0.54)
+    assert r.LOG_INCOME == pytest.approx(math.log(240001))
+
+
+def test_pensioner_without_income(served):
+    r = served[8]
+    assert r.AGE_YEARS == pytest.approx(70.0) and r.EMPLOYED_YEARS is None
     assert r.DAYS_EMPLOYED__isna == 1 and r.DAYS_LAST_PHONE_CHANGE__isna == 1
-    assert (r.CREDIT_INCOME_RATIO, r.ANNUITY_INCOME_RATIO) == (pytest.approx(0.5), pytest.approx(0.1))
-    assert r.CREDIT_GOODS_RATIO == pytest.approx(10 / 9)
-    assert r.OVER_INDEBTED_40 == 0
-    assert r.SOCIAL_DEFAULT_RATIO_30 == pytest.approx(1 / 3) and r.SOCIAL_DEFAULT_RATIO_60 == pytest.approx(2 / 5)
-    assert (r.DOC_COUNT, r.CONTACT_COUNT, r.ADDRESS_MISMATCH_COUNT) == (3, 3, 1)
-    assert r.EXT_SOURCES_MEAN == pytest.approx(0.15) and r.EXT_SOURCES_MIN == pytest.approx(0.1)
-    assert r.EXT_SOURCES_MAX == pytest.approx(0.2) and r.EXT_SOURCES_RANGE == pytest.approx(0.1)
-    assert r.EXT_SOURCES_STD == pytest.approx(0.05)
-    assert r["EXT_INT__EXT_SOURCE_1_x_EXT_SOURCE_2"] == pytest.approx(0.02)
-    assert r["EXT_INT__EXT_SOURCE_1_x_EXT_SOURCE_3"] is None and r["EXT_INT__EXT_SOURCE_2_x_EXT_SOURCE_3"] is None
-    assert r.LOG_INCOME == pytest.approx(math.log(100001))
-
-
-def test_client_two(served):
-    r = served[100002]
-    assert r.EMPLOYED_YEARS == pytest.approx(365 / 365.25)
-    assert r.CREDIT_INCOME_RATIO is None and r.ANNUITY_INCOME_RATIO is None and r.CREDIT_GOODS_RATIO is None
-    assert (r.DOC_COUNT, r.CONTACT_COUNT, r.ADDRESS_MISMATCH_COUNT) == (2, 3, 3)
-    assert r.LOG_INCOME == 0.0
+    assert r.CREDIT_INCOME_RATIO is None and r.ANNUITY_INCOME_RATIO is None and r.CREDIT_GOODS_RATIO == 1.0
+    assert (r.DOC_COUNT, r.CONTACT_COUNT, r.ADDRESS_MISMATCH_COUNT) == (0, 1, 0)
+    assert r.EXT_SOURCES_MEAN == 0.4 and r["EXT_INT__EXT_SOURCE_1_x_EXT_SOURCE_2"] is None
 
 
 def test_safe_division(spark):

@@ -57,12 +57,13 @@ def test_model_round_trip_and_threshold_fallback(spark, planted):
     assert DefaultModel.load(spark, bad).threshold == 0.5
 
 
-def test_stream_scoring_equals_batch(spark, data_root):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_stream_scoring_equals_batch(spark, data_root, folder):
     from lendwatch.plans.scoring import score_requests
     from lendwatch.streaming.jobs import stream_scoring
 
-    data_dir = os.path.join(data_root, "sf0.01")
-    cols = ["request_id", "client_id", "status", "score", "prediction", "threshold_used"]
+    data_dir = os.path.join(data_root, folder)
+    cols = ["request_id", "client_id", "received_at", "status", "score", "prediction", "threshold_used"]
     batch = sorted(tuple(r[c] for c in cols) for r in score_requests(spark, data_dir).select(*cols).collect())
     stream = sorted(tuple(r[c] for c in cols) for r in stream_scoring(spark, data_dir).select(*cols).collect())
     assert batch == stream

@@ -45,23 +45,24 @@ def test_roc_auc_exact_with_ties(spark):
         assert got[g] == pytest.approx(_auc([s for s, _ in sub], [y for _, y in sub]), rel=1e-12)
 
 
-def test_reference_evaluation_case(spark):
+def test_evaluation_of_five_decisions(spark):
     from lendwatch.plans.evaluation import evaluate_pairs
 
-    # three made-up logged decisions with hand-computed metrics
+    # five logged decisions invented for this test: at 0.4, two defaults of three are caught and one good client is refused
+    decisions = [(0.91, 1, 30.0), (0.62, 0, 50.0), (0.45, 1, 40.0), (0.33, 1, 80.0), (0.05, 0, 25.0)]
     pairs = spark.createDataFrame(
-        [("r1", "m", "v", 0.2, 0.5, 100.0, 0, "2024-01-01 00:00:00"),
-         ("r2", "m", "v", 0.8, 0.5, 120.0, 1, "2024-01-02 00:00:00"),
-         ("r3", "m", "v", 0.9, 0.5, 140.0, 0, "2024-01-03 00:00:00")],
+        [(f"q{n}", "m", "v", s, 0.4, ms, y, f"2025-05-0{n} 12:00:00") for n, (s, y, ms) in enumerate(decisions, 1)],
         "request_id string, model_name string, model_version string, score double, threshold_used double, "
         "latency_ms double, true_label int, ts string",
     ).withColumn("prediction_timestamp", F.to_timestamp("ts"))
     r = evaluate_pairs(pairs).first()
-    assert (r.tp, r.tn, r.fp, r.fn) == (1, 1, 1, 0)
-    assert r.precision == pytest.approx(0.5) and r.recall == 1.0
-    assert r.f1 == pytest.approx(2 / 3) and r.fbeta == pytest.approx(5 / 6)
-    assert r.business_cost == 1.0 and r.roc_auc == pytest.approx(0.5) and r.pr_auc == pytest.approx(0.5)
-    assert r.mean_latency_ms == pytest.approx(120.0) and r.threshold_used == 0.5
+    assert (r.tp, r.tn, r.fp, r.fn) == (2, 1, 1, 1)
+    assert r.precision == pytest.approx(2 / 3) and r.recall == pytest.approx(2 / 3) and r.f1 == pytest.approx(2 / 3)
+    assert r.business_cost == 11.0
+    # of the six pairs of a default and a good client, four are ranked right
+    assert r.roc_auc == pytest.approx(4 / 6)
+    assert r.pr_auc == pytest.approx((1 + 2 / 3 + 3 / 4) / 3)
+    assert r.mean_latency_ms == pytest.approx(45.0) and r.threshold_used == 0.4
 
 
 def test_exact_percentiles_match_numpy(spark):

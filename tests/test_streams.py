@@ -58,3 +58,17 @@ def test_drift_stream_equals_batch_per_day(spark, data_root):
     want = {(r.window_start, r.feature_name): r.metric_value for r in batch.collect()}
     for k, v in want.items():
         assert (v is None and got[k] is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_drift_keeps_features_without_reference_values(spark):
+    from lendwatch.plans.drift import feature_drift_rows
+
+    # invented values: EXT_SOURCE_1 is never filled among the applications, EXT_SOURCE_2 is spread evenly
+    apps = spark.createDataFrame([(n, None, n / 10) for n in range(10)], "SK_ID_CURR long, EXT_SOURCE_1 double, EXT_SOURCE_2 double")
+    logged = spark.createDataFrame(
+        [(f"r{n}", f, str(n / 10)) for n in range(10) for f in ("EXT_SOURCE_1", "EXT_SOURCE_2")], "request_id string, feature_name string, feature_value string"
+    )
+    rows = {r.feature_name: r for r in feature_drift_rows(apps, logged, []).collect()}
+    assert len(rows) == 3
+    assert rows["EXT_SOURCE_1"].metric_value is None and not rows["EXT_SOURCE_1"].drift_detected
+    assert rows["EXT_SOURCE_2"].metric_value == 0.0
