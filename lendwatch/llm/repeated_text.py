@@ -4,8 +4,9 @@ Every string of ``WINDOW`` bytes is represented by an anchor: the shorter string
 inside it with the smallest hash. Equal strings have equal anchors at equal
 places, so only strings whose anchor occurs elsewhere need a closer look.
 Neighbouring strings with one anchor form a run, and runs that are equal as a
-whole are settled by one hash. Only the others, at the edges of a repeated
-passage, are compared string by string.
+whole are settled by one hash. The others, at the edges of a repeated passage,
+are compared in short blocks of strings, and string by string only where two
+blocks agree in part.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from lendwatch.llm.shingles import BASE, INVERSE, powers
 WINDOW = 400
 ANCHOR = 200
 PLACE_BITS = 31
+BLOCK = 16
+RUN = pa.struct({"anchor": pa.int64(), "whole": pa.int64(), "place": pa.int32(), "first": pa.int32(), "last": pa.int32()})
+BLOCK_ROW = pa.struct({"core": pa.int64(), "whole": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 
 
 class StringHashes:
@@ -46,9 +50,9 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of_text(data: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor: its hash, a hash of the whole run, and the run's first and last window."""
+    """Runs of windows with one anchor: its hash and place, a hash of the whole run, and the run's first and last window."""
     if len(data) < WINDOW:
-        return {k: np.zeros(0, np.int64) for k in ("anchor", "whole", "first", "last")}
+        return {k: np.zeros(0, np.int64) for k in ("anchor", "whole", "place", "first", "last")}
     hashes = StringHashes(data)
     starts = np.arange(len(data) - ANCHOR + 1)
     grams = hashes.of(starts, starts + ANCHOR)
@@ -58,24 +62,52 @@ def runs_of_text(data: np.ndarray) -> dict[str, np.ndarray]:
     last = np.concatenate((first[1:] - 1, [len(chosen) - 1]))
     anchor = chosen[first]
     whole = mix(hashes.of(first, last + WINDOW) + (anchor - first).astype(np.uint64))
-    return {"anchor": grams[anchor].view(np.int64), "whole": whole.view(np.int64), "first": first, "last": last}
+    return {"anchor": grams[anchor].view(np.int64), "whole": whole.view(np.int64), "place": anchor, "first": first, "last": last}
+
+
+def blocks_of_run(hashes: StringHashes, run: dict[str, int]) -> dict[str, np.ndarray]:
+    """A run's windows in blocks counted from its anchor, so that equal windows lie in equal blocks.
+
+    ``core`` is a hash of the bytes that all windows of a full block share, ``whole``
+    one of all bytes that the block's windows in this run cover.
+    """
+    low, high = (run["first"] - run["place"]) // BLOCK, (run["last"] - run["place"]) // BLOCK
+    start = run["place"] + BLOCK * np.arange(low, high + 1)
+    first, last = np.maximum(start, run["first"]), np.minimum(start + BLOCK - 1, run["last"])
+    whole = mix(hashes.of(first, last + WINDOW) + (first - start).astype(np.uint64))
+    return {"core": hashes.of(start + BLOCK - 1, start + WINDOW).view(np.int64), "whole": whole.view(np.int64), "first": first, "last": last}
+
+
+def lists_of_rows(found: list[dict[str, np.ndarray]], kind: pa.DataType) -> pa.Array:
+    """One list of structs per text, from one dictionary of columns per text."""
+    ends = np.cumsum([0, *[len(f["first"]) for f in found]])
+    columns = [pa.array(np.concatenate([f[field.name] for f in found])).cast(field.type) for field in kind]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=[*kind]))
 
 
 def list_runs(block: pa.RecordBatch) -> dict:
     data, ends = utf8_view(block.column("text"))
-    found = [runs_of_text(data[s:e]) for s, e in zip(ends[:-1], ends[1:], strict=True)]
-    return {"runs": [[dict(zip(r, row, strict=True)) for row in zip(*[v.tolist() for v in r.values()], strict=True)] for r in found]}
+    return {"runs": lists_of_rows([runs_of_text(data[s:e]) for s, e in zip(ends[:-1], ends[1:], strict=True)], RUN)}
 
 
-def list_windows(block: pa.RecordBatch) -> dict:
-    """Hash and start of every window in the runs that a text is asked about."""
+def list_blocks(block: pa.RecordBatch) -> dict:
+    """Blocks of windows in the runs that a text is asked about, with a hash of every window."""
     data, ends = utf8_view(block.column("text"))
-    out = []
+    out, windows = [], []
     for start, end, row in zip(ends[:-1], ends[1:], block.column("row").to_pylist(), strict=True):
-        places = np.unique(np.concatenate([np.arange(r["first"], r["last"] + 1) for r in row["asked"]]))
-        hashes = StringHashes(data[start:end]).of(places, places + WINDOW).view(np.int64)
-        out.append([{"hash": h, "at": p} for h, p in zip(hashes.tolist(), places.tolist(), strict=True)])
-    return {"windows": out}
+        hashes = StringHashes(data[start:end])
+        runs = [blocks_of_run(hashes, run) for run in row["asked"]]
+        found = {k: np.concatenate([r[k] for r in runs]) for k in runs[0]}
+        sizes = found["last"] - found["first"] + 1
+        places = np.repeat(found["last"] + 1 - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        windows.append(hashes.of(places, places + WINDOW).view(np.int64))
+        out.append(found)
+    made = lists_of_rows(out, BLOCK_ROW)
+    rows = made.flatten()
+    cuts = np.cumsum(np.concatenate(([0], rows.field("last").to_numpy() - rows.field("first").to_numpy() + 1)))
+    hashed = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(windows)))
+    fields = [*BLOCK_ROW, pa.field("windows", hashed.type)]
+    return {"blocks": pa.ListArray.from_arrays(made.offsets, pa.StructArray.from_arrays([*rows.flatten(), hashed], fields=fields))}
 
 
 def cut_spans(block: pa.RecordBatch) -> dict:
@@ -109,22 +141,26 @@ def remove_repeated_text(docs: DataFrame, keep: list[str], text_col: str = "text
     """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     known = docs.withColumn("_digest", F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
-    runs = map_texts(known.where(F.octet_length(text_col) >= WINDOW), ["_digest"], text_col, "runs array<struct<anchor: long, whole: long, first: int, last: int>>", list_runs)
+    long = known.where(F.octet_length(text_col) >= WINDOW)
+    runs = map_texts(long, ["_digest"], text_col, "runs array<struct<anchor: long, whole: long, place: int, first: int, last: int>>", list_runs)
     runs = runs.select(F.col("row._digest").alias("digest"), F.explode("runs").alias("r")).select("digest", "r.*")
-    place = F.struct("digest", "first")
-    anchors = runs.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    shared = stored(runs.join(anchors.where("a != b").select("anchor", "mixed"), "anchor").distinct())
-
-    groups = stored(shared.where("mixed").groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "first", "last")).alias("one")))
-    whole = shared.where("not mixed").select("digest", "first", "last").unionByName(
-        shared.where("mixed").join(groups.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("digest", "first", "last")
-    )
-    asked = groups.select("one.*").groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("asked"))
+    spot = F.xxhash64("digest", "first")
+    anchors = runs.groupBy("anchor").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("anchor")
+    shared = stored(runs.join(anchors, "anchor").distinct())
+
+    groups = stored(shared.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "place", "first", "last")).alias("one")))
+    whole = shared.join(groups.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("digest", "first", "last")
+    mixed = groups.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
+    asked = groups.join(mixed, "anchor").select("one.*").groupBy("digest").agg(F.collect_list(F.struct("place", "first", "last")).alias("asked"))
     sources = known.select(F.col("_digest").alias("digest"), F.col(f"`{text_col}`").alias("text")).join(asked, "digest").dropDuplicates(["digest"])
-    windows = map_texts(sources, ["digest", "asked"], "text", "windows array<struct<hash: long, at: int>>", list_windows)
-    windows = stored(windows.select("row.digest", F.explode("windows").alias("w")).select("digest", "w.*"))
+    blocks = map_texts(sources, ["digest", "asked"], "text", "blocks array<struct<core: long, whole: long, first: int, last: int, windows: array<long>>>", list_blocks)
+    blocks = stored(blocks.select("row.digest", F.explode("blocks").alias("b")).select("digest", "b.*"))
+    cores = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").select("core", "mixed")
+    met = stored(blocks.join(cores, "core").select("digest", "first", "last", F.when(F.col("mixed"), F.col("windows")).alias("windows")))
+    windows = met.select("digest", "first", F.posexplode("windows").alias("at", "hash")).select("digest", F.expr("first + at").alias("at"), "hash")
     again = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     edges = windows.join(again, "hash").select("digest", F.col("at").alias("first"), F.col("at").alias("last"))
+    edges = edges.unionByName(met.where("windows is null").select("digest", "first", "last"))
     copies = known.groupBy(F.col("_digest").alias("digest")).agg(F.count("*").alias("n"), F.first(F.octet_length(text)).alias("size"))
     copies = copies.where((F.col("n") > 1) & (F.col("size") >= WINDOW)).select("digest", F.lit(0).alias("first"), (F.col("size") - WINDOW).alias("last"))
 
