@@ -24,7 +24,7 @@ WINDOW = 400
 ANCHOR = 200
 PLACE_BITS = 31
 BLOCK = 16
-RUN = pa.struct({"anchor": pa.int64(), "whole": pa.int64(), "place": pa.int32(), "first": pa.int32(), "last": pa.int32()})
+RUN = pa.struct({"anchor": pa.int64(), "whole": pa.int64(), "extent": pa.int64()})
 BLOCK_ROW = pa.struct({"core": pa.int64(), "whole": pa.int64(), "first": pa.int32(), "last": pa.int32()})
 
 
@@ -50,9 +50,12 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def runs_of_text(data: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of windows with one anchor: its hash and place, a hash of the whole run, and the run's first and last window."""
+    """Runs of windows with one anchor: its hash, a hash of the whole run, and the run's extent.
+
+    ``extent`` packs the first window and, in 8 bits each, how far behind it the last window and the anchor start.
+    """
     if len(data) < WINDOW:
-        return {k: np.zeros(0, np.int64) for k in ("anchor", "whole", "place", "first", "last")}
+        return {k: np.zeros(0, np.int64) for k in ("anchor", "whole", "extent")}
     hashes = StringHashes(data)
     starts = np.arange(len(data) - ANCHOR + 1)
     grams = hashes.of(starts, starts + ANCHOR)
@@ -62,7 +65,7 @@ def runs_of_text(data: np.ndarray) -> dict[str, np.ndarray]:
     last = np.concatenate((first[1:] - 1, [len(chosen) - 1]))
     anchor = chosen[first]
     whole = mix(hashes.of(first, last + WINDOW) + (anchor - first).astype(np.uint64))
-    return {"anchor": grams[anchor].view(np.int64), "whole": whole.view(np.int64), "place": anchor, "first": first, "last": last}
+    return {"anchor": grams[anchor].view(np.int64), "whole": whole.view(np.int64), "extent": (first << 16) | ((last - first) << 8) | (anchor - first)}
 
 
 def blocks_of_run(hashes: StringHashes, run: dict[str, int]) -> dict[str, np.ndarray]:
@@ -80,7 +83,7 @@ def blocks_of_run(hashes: StringHashes, run: dict[str, int]) -> dict[str, np.nda
 
 def lists_of_rows(found: list[dict[str, np.ndarray]], kind: pa.DataType) -> pa.Array:
     """One list of structs per text, from one dictionary of columns per text."""
-    ends = np.cumsum([0, *[len(f["first"]) for f in found]])
+    ends = np.cumsum([0, *[len(f["whole"]) for f in found]])
     columns = [pa.array(np.concatenate([f[field.name] for f in found])).cast(field.type) for field in kind]
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=[*kind]))
 
@@ -142,17 +145,21 @@ def remove_repeated_text(docs: DataFrame, keep: list[str], text_col: str = "text
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     known = docs.withColumn("_digest", F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
     long = known.where(F.octet_length(text_col) >= WINDOW)
-    runs = map_texts(long, ["_digest"], text_col, "runs array<struct<anchor: long, whole: long, place: int, first: int, last: int>>", list_runs)
+    runs = map_texts(long, ["_digest"], text_col, "runs array<struct<anchor: long, whole: long, extent: long>>", list_runs)
     runs = runs.select(F.col("row._digest").alias("digest"), F.explode("runs").alias("r")).select("digest", "r.*")
-    spot = F.xxhash64("digest", "first")
-    anchors = runs.groupBy("anchor").agg(F.min(spot).alias("a"), F.max(spot).alias("b")).where("a != b").select("anchor")
-    shared = stored(runs.join(anchors, "anchor").distinct())
-
-    groups = stored(shared.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("digest", "place", "first", "last")).alias("one")))
-    whole = shared.join(groups.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("digest", "first", "last")
+    spot = F.xxhash64("digest", "extent")
+    spots = [F.min(spot).alias("a"), F.max(spot).alias("b")]
+    # a stored side lets adaptive execution split the partitions of very common anchors
+    anchors = stored(runs.groupBy("anchor").agg(*spots).where("a != b").select("anchor"))
+    first = F.shiftright("extent", 16)
+    places = {"first": first, "last": first + F.shiftright("extent", 8).bitwiseAND(255), "place": first + F.col("extent").bitwiseAND(255)}
+    shared = stored(runs.join(anchors, "anchor").select("digest", "anchor", "whole", "extent", *[c.cast("int").alias(k) for k, c in places.items()]))
+
+    groups = stored(shared.groupBy("anchor", "whole").agg(*spots, F.min(F.struct("digest", "place", "first", "last")).alias("one")))
+    whole = shared.join(groups.where("a != b").select("anchor", "whole"), ["anchor", "whole"]).select("digest", "first", "last")
     mixed = groups.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     asked = groups.join(mixed, "anchor").select("one.*").groupBy("digest").agg(F.collect_list(F.struct("place", "first", "last")).alias("asked"))
-    sources = known.select(F.col("_digest").alias("digest"), F.col(f"`{text_col}`").alias("text")).join(asked, "digest").dropDuplicates(["digest"])
+    sources = known.select(F.col("_digest").alias("digest"), F.col(f"`{text_col}`").alias("text")).dropDuplicates(["digest"]).join(asked, "digest")
     blocks = map_texts(sources, ["digest", "asked"], "text", "blocks array<struct<core: long, whole: long, first: int, last: int, windows: array<long>>>", list_blocks)
     blocks = stored(blocks.select("row.digest", F.explode("blocks").alias("b")).select("digest", "b.*"))
     cores = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").select("core", "mixed")
@@ -164,7 +171,7 @@ def remove_repeated_text(docs: DataFrame, keep: list[str], text_col: str = "text
     copies = known.groupBy(F.col("_digest").alias("digest")).agg(F.count("*").alias("n"), F.first(F.octet_length(text)).alias("size"))
     copies = copies.where((F.col("n") > 1) & (F.col("size") >= WINDOW)).select("digest", F.lit(0).alias("first"), (F.col("size") - WINDOW).alias("last"))
 
-    spans = whole.unionByName(edges).unionByName(copies).groupBy("digest").agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    spans = whole.unionByName(edges).unionByName(copies).groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
     joined = known.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept_row"), "_digest", text.alias("text")).join(spans, F.col("_digest") == F.col("digest"), "left")
     found = map_texts(joined.withColumnRenamed("_spans", "spans"), ["kept_row", "spans"], "text", "kept binary, n_removed long, n_spans long, n_bytes long", cut_spans)
     return found.select(F.col("row.kept_row").alias("row"), "kept", "n_removed", "n_spans", "n_bytes")
