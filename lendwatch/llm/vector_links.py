@@ -19,9 +19,9 @@ from lendwatch.llm.components import connected, stored
 
 COSINE = 0.98
 DIMENSIONS = 64
-ROTATIONS = 16
+ROTATIONS = 12
 CODEWORDS = 256
-CAP = 0.5
+CAP = 0.45
 BLOCK_VECTORS = 512
 
 
@@ -90,12 +90,12 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
             for start in range(0, batch.num_rows, BLOCK_VECTORS):
                 part = batch.slice(start, BLOCK_VECTORS)
                 filters = exceeded_filters(unit_vectors(part.column("vector"), dimensions))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(filters, pa.list_(pa.int64()))], [*part.schema.names, "filters"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(filters, pa.list_(pa.int32()))], [*part.schema.names, "filters"])
 
     element = classes.schema["vector"].dataType.simpleString()
     label_type = classes.schema["label"].dataType.simpleString()
-    listed = stored(classes.mapInArrow(list_filters, f"label {label_type}, vector {element}, first long, copies long, filters array<long>"))
-    members = listed.withColumn("filter", F.explode("filters"))
+    listed = stored(classes.mapInArrow(list_filters, f"label {label_type}, vector {element}, first long, copies long, filters array<int>"))
+    members = listed.select("*", F.posexplode("filters").alias("place", "filter")).withColumn("filters", F.slice("filters", 1, F.col("place"))).drop("place")
     busy = members.groupBy("label", "filter").agg(F.count("*").alias("n")).where("n > 1")
     busy = busy.select("label", "filter", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks"))
     paired = (
@@ -106,6 +106,8 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         .drop("blocks", "other")
     )
 
+    nothing = pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "least": pa.array([], pa.int64())})
+
     def compare(table: pa.Table) -> pa.Table:
         ids, own, copies = (table.column(c).to_numpy() for c in ("first", "own", "copies"))
         units = unit_vectors(table.column("vector"), dimensions)
@@ -113,12 +115,14 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         np.fill_diagonal(linked, False)
         if table.column("i")[0] != table.column("j")[0]:
             linked &= own[:, None] != own[None, :]
-        lists = table.column("filters").combine_chunks()
-        flat, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(ids)), np.diff(lists.offsets.to_numpy()))
-        earlier = flat < table.column("filter")[0].as_py()
-        distinct, index = np.unique(flat[earlier], return_inverse=True)
+        if not linked.any():
+            return nothing
+        some = linked.any(axis=1)
+        table, ids, copies, linked = table.filter(pa.array(some)), ids[some], copies[some], linked[np.ix_(some, some)]
+        earlier = table.column("filters").combine_chunks()
+        distinct, index = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
         shared = np.zeros((len(ids), len(distinct)), np.float32)
-        shared[owner[earlier], index] = 1
+        shared[np.repeat(np.arange(len(ids)), np.diff(earlier.offsets.to_numpy())), index] = 1
         linked &= shared @ shared.T == 0
         least = np.where(linked, ids[None, :], ids[:, None]).min(axis=1)
         return pa.table({"id": ids, "links": linked @ copies, "least": least}).filter(pa.array(linked.any(axis=1)))

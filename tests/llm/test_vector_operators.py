@@ -51,3 +51,13 @@ def test_links_equal_brute_force(vectors):
     for r in vector_links.linked_vectors(vectors).collect():
         assert (r.n_links, r.component_id) == expected.get(r.vec_id, (0, r.vec_id))
         assert r.kept == (r.component_id == r.vec_id)
+
+
+def test_no_link_just_above_the_threshold_is_lost(spark):
+    random = np.random.default_rng(11)
+    rows = []
+    for n in range(0, 2000, 2):
+        start, aside = np.linalg.qr(random.normal(size=(64, 2)))[0].T
+        rows += [(n, [float(x) for x in start], 0), (n + 1, [float(x) for x in 0.9801 * start + np.sqrt(1 - 0.9801**2) * aside], 0)]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert found.where("n_links = 1 and component_id = vec_id - vec_id % 2").count() == len(rows)
