@@ -124,13 +124,18 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         shared = np.zeros((len(ids), len(distinct)), np.float32)
         shared[np.repeat(np.arange(len(ids)), np.diff(earlier.offsets.to_numpy())), index] = 1
         linked &= shared @ shared.T == 0
-        least = np.where(linked, ids[None, :], ids[:, None]).min(axis=1)
+        least = ids
+        while True:
+            lower = np.minimum(least, np.where(linked, least[None, :], least[:, None]).min(axis=1))
+            if (lower == least).all():
+                break
+            least = lower
         return pa.table({"id": ids, "links": linked @ copies, "least": least}).filter(pa.array(linked.any(axis=1)))
 
     found = stored(paired.groupBy("label", "filter", "i", "j").applyInArrow(compare, "id long, links long, least long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "first")
     in_class = usable.join(classes, ["label", "vector"]).select("id", "first", "copies")
-    # the larger id of a link always names a smaller one, and a smaller id is named by others
+    # every id names the least one that its block reaches over links, so no link is lost to the components
     reached = connected(found.select(F.col("id").alias("a"), F.col("least").alias("b")).unionByName(in_class.where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))))
     totals = in_class.join(links, "first", "left").groupBy("id").agg(F.sum(F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return (

@@ -53,6 +53,17 @@ def test_links_equal_brute_force(vectors):
         assert r.kept == (r.component_id == r.vec_id)
 
 
+def test_chains_are_one_component(spark):
+    """The ends of a chain are linked only through its largest id."""
+    random = np.random.default_rng(7)
+    rows = []
+    for n in range(0, 300, 10):
+        start, aside = np.linalg.qr(random.normal(size=(64, 2)))[0].T
+        rows += [(n + i, [float(x) for x in np.cos(angle) * start + np.sin(angle) * aside], 0) for i, angle in ((1, 0.0), (5, 0.12), (3, 0.24))]
+    found = vector_links.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == {i: (2 if i % 10 == 5 else 1, i - i % 10 + 1, i % 10 == 1) for i, _, _ in rows}
+
+
 def test_no_link_just_above_the_threshold_is_lost(spark):
     random = np.random.default_rng(11)
     rows = []
