@@ -29,6 +29,7 @@ TOKEN = r"(?<![^\s\"'<>,;])[^\s\"'<>,;0-9@]*+[0-9@][^\s\"'<>,;]*+"
 TOKEN_LENGTH = 5
 CONTEXT = r"([^\s]+\s+[^\s]+)[\s\"'<]*$"
 CONTEXT_REACH = 64
+IDENTIFIER = r"[^\s]*[0-9@][^\s]*"
 ROUNDS = 3
 CONFIDENCE = 0.9
 SUPPORT = 10
@@ -40,11 +41,16 @@ def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern with their place in code points and the end of the text before each."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
+
+    def end(*parts: Column) -> Column:
+        return F.substring(F.concat(*parts), -CONTEXT_REACH, CONTEXT_REACH)
+
     placed = F.aggregate(
         F.arrays_zip(found.alias("value"), F.slice(gaps, 1, F.size(found)).alias("gap")),
-        F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans")),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("read"), F.expr(f"cast(array() as array<{SPAN}>)").alias("spans")),
         lambda acc, m: F.struct(
             (acc["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
+            end(acc["read"], m["gap"], m["value"]).alias("read"),
             F.concat(
                 acc["spans"],
                 F.array(
@@ -52,7 +58,7 @@ def matches(text: Column, pattern: str) -> Column:
                         (acc["at"] + F.length(m["gap"])).alias("start"),
                         (acc["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("stop"),
                         m["value"].alias("value"),
-                        F.substring(m["gap"], -CONTEXT_REACH, CONTEXT_REACH).alias("before"),
+                        end(acc["read"], m["gap"]).alias("before"),
                     )
                 ),
             ).alias("spans"),
@@ -74,10 +80,19 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def valid_spans(kind: str) -> Column:
-    """The valid matches in the column named after a kind, as (kind index, start, stop)."""
-    valid = F.filter(kind, lambda s: is_valid(kind, s["value"]))
-    return F.transform(valid, lambda s: F.struct(F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
+def context(before: Column) -> Column:
+    """The last two words of a text, with every identifier-like word as ``0``; empty if there are fewer."""
+    return F.regexp_replace(F.lower(F.regexp_extract(before, CONTEXT, 1)), IDENTIFIER, "0")
+
+
+def as_token(match: Column, kind: Column) -> Column:
+    """A match as (context, value, start, stop, kind)."""
+    return F.struct(context(match["before"]).alias("context"), F.lower(match["value"]).alias("value"), match["start"].alias("start"), match["stop"].alias("stop"), kind.alias("kind"))
+
+
+def valid_seeds(kind: str) -> Column:
+    """The valid matches in the column named after a kind, as tokens."""
+    return F.transform(F.filter(kind, lambda s: is_valid(kind, s["value"])), lambda s: as_token(s, F.lit(KINDS.index(kind))))
 
 
 def count_of(spans: str, kind: str) -> Column:
@@ -86,23 +101,19 @@ def count_of(spans: str, kind: str) -> Column:
 
 
 def scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per text with its valid spans by format and its identifier-like tokens with their context."""
+    """One row per text with its valid spans by format, and its tokens with their context.
+
+    Tokens are the seeds, each as a whole even if it has spaces, and the
+    identifier-like words outside them, whose kind is null.
+    """
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
     rows = rows.select("id", "version", *[matches(F.col("text"), p).alias(k) for k, p in FORMATS.items()], matches(F.col("text"), TOKEN).alias("tokens"))
-    spans = F.concat(*[valid_spans(k) for k in KINDS])
-    rows = rows.select("id", "version", spans.alias("spans"), "tokens")
-    tokens = F.transform(
-        F.filter("tokens", lambda t: F.length(t["value"]) >= TOKEN_LENGTH),
-        lambda t: F.struct(
-            F.lower(F.regexp_extract(t["before"], CONTEXT, 1)).alias("context"),
-            F.lower(t["value"]).alias("value"),
-            t["start"].alias("start"),
-            t["stop"].alias("stop"),
-            F.get(F.filter("spans", lambda s: (s["start"] < t["stop"]) & (s["stop"] > t["start"])), F.lit(0))["kind"].alias("kind"),
-        ),
-    )
-    return rows.select("id", "version", "spans", F.filter(tokens, lambda t: t["context"] != "").alias("tokens"))
+    rows = rows.select("id", "version", F.concat(*[valid_seeds(k) for k in KINDS]).alias("seeds"), "tokens")
+    spans = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
+    others = F.filter("tokens", lambda t: (F.length(t["value"]) >= TOKEN_LENGTH) & ~F.exists("seeds", lambda s: (s["start"] < t["stop"]) & (s["stop"] > t["start"])))
+    tokens = F.concat("seeds", F.transform(others, lambda t: as_token(t, F.lit(None).cast("int"))))
+    return rows.select("id", "version", spans.alias("spans"), F.filter(tokens, lambda t: t["context"] != "").alias("tokens"))
 
 
 def bootstrap(tokens: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE, support: int = SUPPORT) -> DataFrame:

@@ -104,6 +104,16 @@ def test_personal_data_by_format_and_context(spark):
     assert masked[51] == "call [phone] or 10.0.0.256 or [ip]"
 
 
+def test_numbers_with_spaces_and_lists_teach_patterns(spark):
+    # all numbers and addresses are made up for the test
+    texts = [(i, f"as agreed please ring +1 (375) 555-43{i} soon") for i in range(10, 40)]
+    texts += [(i, f"from a{i}@mail.example or b{i}@mail.example today") for i in range(40, 70)]
+    texts += [(1, "as agreed please ring 555-0199 soon"), (2, "from a2@mail.example or b2(at)mail.example today")]
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert rows[1].base == [] and [tuple(s) for s in rows[1].spans] == [(3, 22, 30)]
+    assert [tuple(s) for s in rows[2].spans] == [(0, 5, 20), (0, 24, 42)]
+
+
 def test_languages_on_held_out_documents(spark, sf001, docs):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     share = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
