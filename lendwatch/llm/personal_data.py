@@ -4,8 +4,8 @@ E-mail addresses, IP addresses, card numbers and phone numbers with a valid
 format are the seeds. The words in front of them are lexical patterns. A graph
 of patterns and the identifier-like tokens that follow them is scored in
 rounds: a pattern that nearly always announces one kind labels its remaining
-tokens with that kind, and these labels count in the next round. All work is
-DataFrame expressions, joins and aggregates.
+tokens with that kind, and these labels count in the next round, until a round
+labels nothing new. All work is DataFrame expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ TOKEN_LENGTH = 5
 CONTEXT = r"([^\s]+\s+[^\s]+)[\s\"'<]*$"
 CONTEXT_REACH = 64
 IDENTIFIER = r"[^\s]*[0-9@][^\s]*"
-ROUNDS = 3
 CONFIDENCE = 0.9
 SUPPORT = 10
 
@@ -116,22 +115,25 @@ def scan(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.select("id", "version", spans.alias("spans"), F.filter(tokens, lambda t: t["context"] != "").alias("tokens"))
 
 
-def bootstrap(tokens: DataFrame, rounds: int = ROUNDS, confidence: float = CONFIDENCE, support: int = SUPPORT) -> DataFrame:
+def bootstrap(tokens: DataFrame, confidence: float = CONFIDENCE, support: int = SUPPORT) -> DataFrame:
     """Kinds of tokens by context: columns ``context`` and ``kind`` of the patterns to trust.
 
     ``tokens`` has ``context``, ``value`` and ``kind`` (null if unknown). In each
     round a pattern's confidence in a kind is the share of its different values
     known to be of that kind. Patterns with enough values and confidence are
-    trusted; their unknown values take the kind, wherever they stand.
+    trusted; their unknown values take the kind, wherever they stand. The rounds
+    end when no trusted pattern has an unknown value left: the next round would
+    trust the same patterns.
     """
     edges = stored(tokens.groupBy("context", "value").agg(F.min("kind").alias("kind")))
-    for _ in range(rounds):
+    while True:
         counts = edges.groupBy("context", "kind").agg(F.count("*").alias("n"))
         totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"))
         trusted = stored(totals.where((F.col("best.n") >= support) & (F.col("best.n") >= confidence * F.col("total"))).select("context", "best.kind"))
-        learned = edges.where("kind is null").select("context", "value").join(trusted, "context").groupBy("value").agg(F.min("kind").alias("learned"))
+        learned = stored(edges.where("kind is null").select("context", "value").join(trusted, "context").groupBy("value").agg(F.min("kind").alias("learned")))
+        if learned.isEmpty():
+            return trusted
         edges = stored(edges.join(learned, "value", "left").select("context", "value", F.coalesce("kind", "learned").alias("kind")))
-    return trusted
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

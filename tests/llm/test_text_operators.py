@@ -114,6 +114,14 @@ def test_numbers_with_spaces_and_lists_teach_patterns(spark):
     assert [tuple(s) for s in rows[2].spans] == [(0, 5, 20), (0, 24, 42)]
 
 
+def test_patterns_are_learned_to_the_end_of_a_chain(spark):
+    """Each pattern has enough known values only once the pattern before it has labelled one."""
+    rows = [(f"pattern {n}", f"seed-{n}-{i}", 0) for n in range(6) for i in range(9)] + [("pattern 0", "seed-0-9", 0)]
+    rows += [(f"pattern {n}", f"link-{k}", None) for n in range(6) for k in (n - 1, n) if k >= 0]
+    trusted = personal_data.bootstrap(spark.createDataFrame(rows, "context string, value string, kind int"))
+    assert {(r.context, r.kind) for r in trusted.collect()} == {(f"pattern {n}", 0) for n in range(6)}
+
+
 def test_languages_on_held_out_documents(spark, sf001, docs):
     found = language.document_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     share = found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
