@@ -21,8 +21,15 @@ from lendwatch.session import checkpoint_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language, and fill in missing languages."""
-    found = predict_language(docs, learn_languages(docs), docs.columns).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without any recognisable language, and fill in missing languages.
+
+    If no document names its language, none can be recognised; then only texts
+    without letters are dropped, and languages stay missing.
+    """
+    languages = learn_languages(docs)
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, languages, docs.columns).where(F.col("lang_pred") != UNKNOWN)
     return found.select(*[F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
 

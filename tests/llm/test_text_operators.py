@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lendwatch.llm import bpe, language, mixing, near_duplicates, personal_data, quality, repeated_text, token_counts
 
 ODD_TEXTS = [None, "", " \n", "a", "Σας ΟΔΟΣ İ ﬁ ½", "a\x1cb \x85c", "aaaaaaa aaaa", "<|endoftext|>abc<|endoftext|", "日本語 中文", "x" * 3000, "don't I'LL 12345"]
@@ -131,6 +132,13 @@ def test_languages_on_held_out_documents(spark, sf001, docs):
     assert {r.lang_pred for r in language.predict_language(docs, {}, ["doc_id"]).collect()} == {"und"}
 
 
+def test_documents_stay_when_no_language_is_known(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in docs.collect() if any(c.isalpha() for c in r.text or ""))
+
+
 def test_quality_on_held_out_documents(spark, sf001, docs):
     found = quality.document_quality(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     share = found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0]
