@@ -198,9 +198,9 @@ def filter_of(ids: DataFrame) -> np.ndarray:
     """
     place = F.shiftrightunsigned("id", 64 - FILTER_BITS)
     bits = ids.groupBy(F.shiftright(place, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    found = bits.toPandas()
+    found = bits.toArrow()
     made = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    made[found["slot"].to_numpy(np.int64)] = found["bits"]
+    made[found.column("slot").to_numpy()] = found.column("bits").to_numpy()
     return made.view(np.uint64)
 
 
