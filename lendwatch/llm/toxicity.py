@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.llm.blocks import letter_table, map_texts, mix
+from lendwatch.llm.components import stored
 from lendwatch.llm.language import held_out
 from lendwatch.llm.shingles import BASE
 
@@ -26,6 +27,7 @@ DISCOUNT = 0.75
 HIGHEST = 30.0
 CALIBRATION_PARTS = 5
 STEP = 0.05
+SENT_LABELS = 1 << 20
 PARTS = ("gram", "context", "ending", "middle")
 
 
@@ -139,12 +141,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     however many texts are counted. None if no text is left to count.
     """
     usable = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("label"))
+    usable = stored(usable)
+    if usable.count() <= SENT_LABELS:  # few enough to send to the texts; otherwise both sides are shuffled
+        usable = F.broadcast(usable)
     known = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).dropna().join(usable, "id")
     apart = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(CALIBRATION_PARTS)) == 0
     fields = ", ".join(f"{c}: long" for c in (*PARTS, "toxic", "ordinary"))
     runs = map_texts(known.where(~apart), ["label"], "text", f"runs array<struct<{fields}>>", count_runs).select(F.explode("runs").alias("r")).select("r.*")
     totals = runs.groupBy("gram").agg(*[F.min(c).alias(c) for c in PARTS[1:]], F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    found = totals.toPandas()
+    found = totals.toArrow().to_pandas()
     if found.empty:
         return None
     models = compare_models(found)
