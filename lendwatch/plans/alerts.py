@@ -8,7 +8,7 @@ and replays identically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwatch.plans.reports import alerts_from_drift, severity_band
@@ -112,62 +112,112 @@ FROM s
 """
 
 
-def alert_state(alerts: DataFrame, actions: DataFrame) -> DataFrame:
-    """Current status and stamps of each alert from an action log.
+STAGES = ("dev", "staging", "production", "archived")
 
-    ``alerts``: alert_id, created_at, status. ``actions``: alert_id, action
-    ('acknowledge' or 'resolve'), action_at. Resolution is final: the first
-    resolve sets ``resolved_at`` and fills a missing acknowledgement; an
-    acknowledgement after resolution changes nothing; otherwise the latest
-    acknowledgement restamps ``acknowledged_at``.
+
+def replay_alert_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
+    """Current status and stamps of each alert after its actions, in order of ``acted_at`` and ``id``.
+
+    The first resolve closes the acknowledgements: later ones change nothing, and
+    without an earlier one it counts as one itself. The last resolve gives
+    ``resolved_at``. Copies of an action (equal ``id``), unknown actions and
+    actions on unknown alerts have no effect.
     """
-    first_resolve = actions.where(F.col("action") == "resolve").groupBy("alert_id").agg(
-        F.min("action_at").alias("resolved_at")
+    step = F.struct("acted_at", "id")
+    resolve = F.when(F.col("action") == "resolve", step)
+    per_alert = Window.partitionBy("alert_id")
+    known = actions.where(F.col("action").isin("acknowledge", "resolve")).dropDuplicates(["id"])
+    closed = known.withColumn("_step", step).withColumn("_first", F.min(resolve).over(per_alert))
+    counts = (F.col("action") == "acknowledge") & (F.col("_first").isNull() | (F.col("_step") < F.col("_first")))
+    state = closed.groupBy("alert_id").agg(
+        F.max(F.when(counts, F.col("_step")))["acted_at"].alias("_acknowledged"),
+        F.min("_first")["acted_at"].alias("_closed"),
+        F.max(resolve)["acted_at"].alias("resolved_at"),
     )
-    acks = actions.where(F.col("action") == "acknowledge").join(first_resolve, "alert_id", "left")
-    last_ack = (
-        acks.where(F.col("resolved_at").isNull() | (F.col("action_at") <= F.col("resolved_at")))
-        .groupBy("alert_id")
-        .agg(F.max("action_at").alias("acknowledged_at"))
-    )
-    state = alerts.join(first_resolve, "alert_id", "left").join(last_ack, "alert_id", "left")
-    return state.select(
-        "alert_id",
+    status = F.when(F.col("_closed").isNotNull(), "resolved").when(F.col("_acknowledged").isNotNull(), "acknowledged").otherwise("open")
+    return alerts.join(state, alerts["id"] == state["alert_id"], "left").select(
+        alerts["id"].alias("alert_id"),
+        "alert_type",
+        "severity",
+        "model_name",
+        "model_version",
         "created_at",
-        F.when(F.col("resolved_at").isNotNull(), F.lit("resolved"))
-        .when(F.col("acknowledged_at").isNotNull(), F.lit("acknowledged"))
-        .otherwise(F.col("status"))
-        .alias("status"),
-        F.coalesce("acknowledged_at", "resolved_at").alias("acknowledged_at"),
+        status.alias("status"),
+        F.coalesce("_acknowledged", "_closed").alias("acknowledged_at"),
         "resolved_at",
     )
 
 
-def registry_state(registrations: DataFrame) -> DataFrame:
-    """Current registry from a registration change log.
+def alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every alert stands after what people did with it: open, acknowledged or resolved, and since when."""
+    prepare(spark)
+    return replay_alert_actions(read_table(spark, data_dir, "alerts"), read_table(spark, data_dir, "alert_actions"))
+
+
+ALERT_STATE_SQL = """
+WITH a AS (SELECT DISTINCT ON (id) id, alert_id, action, acted_at FROM alert_actions WHERE action IN ('acknowledge', 'resolve')),
+r AS (SELECT alert_id, MIN((acted_at, id)) AS first, MAX(acted_at) AS last FROM a WHERE action = 'resolve' GROUP BY 1),
+k AS (SELECT a.alert_id, MAX(acted_at) AS at FROM a LEFT JOIN r USING (alert_id)
+      WHERE action = 'acknowledge' AND (r.first IS NULL OR (acted_at, id) < r.first) GROUP BY 1)
+SELECT l.id AS alert_id, alert_type, severity, model_name, model_version, created_at,
+       CASE WHEN r.alert_id IS NOT NULL THEN 'resolved' WHEN k.alert_id IS NOT NULL THEN 'acknowledged' ELSE 'open' END AS status,
+       COALESCE(k.at, (SELECT MIN(acted_at) FROM a WHERE a.alert_id = l.id AND action = 'resolve')) AS acknowledged_at,
+       r.last AS resolved_at
+FROM alerts l LEFT JOIN r ON r.alert_id = l.id LEFT JOIN k ON k.alert_id = l.id
+"""
+
+
+def accepted_stage() -> Column:
+    """Whether a registration names one of the known stages."""
+    return F.coalesce(F.col("stage").isin(*STAGES), F.lit(False))
 
-    ``registrations``: model_name, model_version, stage, is_active,
-    deployed_at, created_at, registered_at (the change time), plus any other
-    fields. The latest change of each version supplies every field; an
-    activation deactivates the model's other versions, so the active version
-    is the newest activated one by ``deployed_at`` then ``created_at``
-    (nulls first when descending, as in PostgreSQL).
+
+def replay_registrations(log: DataFrame) -> DataFrame:
+    """The model registry after all registrations, in order of ``registered_at`` and ``id``.
+
+    The last registration of a version gives all its fields. An activation
+    deactivates the model's other versions, so a version is active if its last
+    registration is, and no other version was activated after it. Copies (equal
+    ``id``) and registrations with an unknown stage change nothing. Only
+    maxima are aggregated, so a model with a long history needs no sorting.
     """
-    latest = Window.partitionBy("model_name", "model_version").orderBy(F.col("registered_at").desc())
-    current = registrations.withColumn("_rn", F.row_number().over(latest)).where(F.col("_rn") == 1).drop("_rn")
-    activated = current.where(F.col("is_active"))
-    pick = Window.partitionBy("model_name").orderBy(
-        F.col("deployed_at").desc_nulls_first(),
-        F.col("created_at").desc_nulls_first(),
-        F.col("registered_at").desc(),
-        F.col("model_version").desc(),
-    )
-    active = (
-        activated.withColumn("_rn", F.row_number().over(pick))
-        .where(F.col("_rn") == 1)
-        .select("model_name", "model_version", F.lit(True).alias("_active"))
+    step = F.struct("registered_at", "id")
+    fields = F.struct("registered_at", "id", "stage", "is_active", "deployed_at", "run_id", "training_data_version", "feature_list")
+    changes = log.where(accepted_stage()).dropDuplicates(["id"])
+    versions = changes.groupBy("model_name", "model_version").agg(F.max_by(fields, step).alias("last"), F.min("registered_at").alias("created_at"))
+    activated = changes.where("is_active").groupBy("model_name").agg(F.max_by("model_version", step).alias("activated"))
+    return versions.join(activated, "model_name", "left").select(
+        "model_name",
+        "model_version",
+        "last.stage",
+        (F.col("last.is_active") & F.coalesce(F.col("activated") == F.col("model_version"), F.lit(False))).alias("is_active"),
+        "last.deployed_at",
+        "last.run_id",
+        "last.training_data_version",
+        "last.feature_list",
+        "created_at",
+        F.col("last.registered_at").alias("updated_at"),
     )
-    return current.join(active, ["model_name", "model_version"], "left").withColumn(
-        "is_active", F.coalesce("_active", F.lit(False))
-    ).drop("_active")
 
+
+def registry_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current model registry; registrations that name no known stage are stored as refused."""
+    prepare(spark)
+    log = read_table(spark, data_dir, "registrations")
+    refused = log.where(~accepted_stage()).dropDuplicates(["id"])
+    append_new(spark, refused, store_path(spark, "refused_registrations"), ["id"])
+    return replay_registrations(log)
+
+
+REGISTRY_STATE_SQL = """
+WITH c AS (SELECT DISTINCT ON (id) * FROM registrations WHERE stage IN ('dev', 'staging', 'production', 'archived')),
+v AS (
+  SELECT *, MIN(registered_at) OVER w AS created_at, ROW_NUMBER() OVER (w ORDER BY registered_at DESC, id DESC) AS nth
+  FROM c WINDOW w AS (PARTITION BY model_name, model_version))
+SELECT model_name, model_version, stage,
+       is_active AND NOT EXISTS (
+         SELECT 1 FROM c WHERE c.model_name = v.model_name AND c.model_version <> v.model_version AND c.is_active
+           AND (c.registered_at, c.id) > (v.registered_at, v.id)) AS is_active,
+       deployed_at, run_id, training_data_version, feature_list, created_at, registered_at AS updated_at
+FROM v WHERE nth = 1
+"""

@@ -21,7 +21,7 @@ from lendwatch.functions.common import count_when, f_beta, month_text, ratio0
 from lendwatch.operators import evaluation as ev
 from lendwatch.operators.ordered import exact_percentiles
 from lendwatch.session import cut_lineage, prepare
-from lendwatch.sources.stores import store_path, write_metrics
+from lendwatch.sources.stores import new_run_id, store_path, write_metrics
 from lendwatch.sources.tables import read_table
 
 VERSION = ["model_name", "model_version"]
@@ -130,11 +130,12 @@ def evaluate_pairs(pairs: DataFrame, group_cols=VERSION, beta: float = 2.0) -> D
 def evaluate_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate every logged model version against its matured labels and store the rows.
 
-    The rows are also appended to the evaluation store as one run; for each
-    model, version, dataset and window the latest run supersedes earlier rows.
+    The rows are also appended to the evaluation store as one run; of the runs
+    of one evaluation, :func:`valid_evaluations` reads the latest.
     """
     result = evaluate_pairs(_pairs(spark, data_dir))
     stored = result.select(
+        F.xxhash64(F.lit(new_run_id()), *VERSION).alias("id"),
         *VERSION,
         F.lit("production").alias("dataset_name"),
         F.lit(None).cast("timestamp").alias("window_start"),
@@ -142,7 +143,7 @@ def evaluate_production(spark: SparkSession, data_dir: str) -> DataFrame:
         *[c for c in result.columns if c not in VERSION],
         F.current_timestamp().alias("computed_at"),
     )
-    write_metrics(stored, store_path(spark, "evaluation_metrics"), [*VERSION, "dataset_name", "window_start", "window_end"])
+    write_metrics(stored, store_path(spark, "evaluation_metrics"))
     return result
 
 
@@ -716,3 +717,37 @@ FROM g LEFT JOIN (SELECT true_label, xbin, COUNT(*) AS cnt FROM x GROUP BY 1, 2)
   ON g.true_label = c.true_label AND g.bin = c.xbin
 """
 )
+
+
+EVALUATION = [*VERSION, "dataset_name"]
+
+
+def valid_evaluations(stored: DataFrame) -> DataFrame:
+    """Of all runs of an evaluation the latest, with the latest evaluation of each dataset marked.
+
+    Runs of one evaluation share model, version, dataset and window, where an
+    open window bound (null) equals another open one. The run computed last
+    counts, of several the one with the greatest id. A run is taken as a whole,
+    so its own nulls stay.
+    """
+    step = F.struct("computed_at", "id")
+    run = F.struct(*[F.col(c) for c in stored.columns])
+    valid = stored.groupBy(*EVALUATION, "window_start", "window_end").agg(F.max_by(run, step).alias("run")).select("run.*")
+    latest = F.max(step).over(Window.partitionBy(*EVALUATION))
+    return valid.withColumn("is_latest", step == latest)
+
+
+def evaluation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model evaluations that are still valid, with the latest of each model version and dataset marked."""
+    prepare(spark)
+    return valid_evaluations(read_table(spark, data_dir, "evaluation_metrics"))
+
+
+EVALUATION_HISTORY_SQL = """
+WITH r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY model_name, model_version, dataset_name, window_start, window_end
+                               ORDER BY computed_at DESC, id DESC) AS nth FROM evaluation_metrics)
+SELECT * EXCLUDE (nth), ROW_NUMBER() OVER (PARTITION BY model_name, model_version, dataset_name
+                                           ORDER BY computed_at DESC, id DESC) = 1 AS is_latest
+FROM r WHERE nth = 1
+"""

@@ -15,10 +15,11 @@ from lendwatch.operators.models import ID, DefaultModel
 from lendwatch.operators.smote import oversample
 from lendwatch.session import prepare
 from lendwatch.sources.requests import request_checks
-from lendwatch.sources.stores import append_new, new_run_id, store_path
+from lendwatch.sources.stores import append_new, content_key, new_run_id, store_path, write_run
 from lendwatch.sources.tables import SCHEMAS, read_table
 
-_MODELS: dict[tuple[str, str], DefaultModel] = {}
+_MODELS: dict[tuple[str, str, str], DefaultModel] = {}
+MODEL_NAME, MODEL_VERSION = "credit_default_logreg", "1.0.0"
 
 ERROR_TEXT = {
     "bad_json": "body is not a JSON object",
@@ -31,16 +32,17 @@ ERROR_TEXT = {
 
 
 def default_model_for(spark: SparkSession, data_dir: str) -> DefaultModel:
-    """The default model trained on all labelled applications of ``data_dir`` (fitted once per session).
+    """The default model trained on all labelled applications of ``data_dir``, fitted once per session and content.
 
     Request scoring needs no held-out part, so every labelled row trains it.
     """
     from lendwatch.operators.models import train_default
     from lendwatch.plans.modeling import labelled
 
-    key = (spark.sparkContext.applicationId, data_dir)
+    rows = labelled(read_table(spark, data_dir, "applications"))
+    key = (spark.sparkContext.applicationId, data_dir, content_key(rows))
     if key not in _MODELS:
-        _MODELS[key] = train_default(labelled(read_table(spark, data_dir, "applications")), "logistic", served=True)
+        _MODELS[key] = train_default(rows, "logistic", served=True)
     return _MODELS[key]
 
 
@@ -69,8 +71,17 @@ def payload_features(rows: DataFrame, keys=("request_id",)) -> DataFrame:
     return rows.select(*keys, *cols)
 
 
+def client_inputs(apps: DataFrame) -> F.Column:
+    """A client's stored application as JSON text, with its gaps as JSON nulls."""
+    return F.to_json(F.struct(*[c for c in apps.columns if c not in (ID, "TARGET")]), {"ignoreNullFields": "false"})
+
+
 def score_request_batch(requests: DataFrame, apps: DataFrame, model: DefaultModel) -> tuple[DataFrame, DataFrame]:
-    """(features, results) of a request batch; results hold one row per distinct request id."""
+    """(features, results) of a request batch; results hold one row per distinct request id.
+
+    ``input_data`` holds what was scored as a JSON object: the body's features,
+    also those of an invalid body, or else the client's stored application.
+    """
     c = request_checks("payload")
     rows = first_requests(requests).select(
         "request_id",
@@ -78,15 +89,17 @@ def score_request_batch(requests: DataFrame, apps: DataFrame, model: DefaultMode
         "payload",
         F.coalesce(c["payload_client_id"], F.col("client_id")).alias("client_id"),
         c["error"].alias("_body_error"),
+        F.when(c["feature_keys"].isNotNull(), F.get_json_object("payload", "$.features")).alias("_features"),
     )
-    known = apps.select(F.col(ID).alias("client_id"), F.lit(True).alias("_known"))
+    known = apps.select(F.col(ID).alias("client_id"), client_inputs(apps).alias("_known"))
     rows = rows.join(known, "client_id", "left")
     error = F.when(F.col("payload").isNotNull(), F.col("_body_error")).otherwise(
         F.when(F.col("client_id").isNull(), F.lit("missing_client")).when(F.col("_known").isNull(), F.lit("unknown_client"))
     )
-    rows = rows.withColumn("_error", error)
+    inputs = F.when(F.col("payload").isNotNull(), F.col("_features")).otherwise(F.col("_known"))
+    rows = rows.withColumns({"_error": error, "input_data": F.coalesce(inputs, F.lit("{}"))})
     ok = rows.where(F.col("_error").isNull())
-    keys = ["request_id", "client_id", "received_at"]
+    keys = ["request_id", "client_id", "received_at", "input_data"]
     by_client = ok.where(F.col("payload").isNull()).select(*keys).join(
         apps.withColumnRenamed(ID, "client_id").drop("TARGET"), "client_id"
     )
@@ -114,25 +127,34 @@ def score_request_batch(requests: DataFrame, apps: DataFrame, model: DefaultMode
     return feats, results
 
 
-def log_request_results(spark: SparkSession, feats: DataFrame, results: DataFrame, model_name="credit_default_logreg", version="1.0.0") -> None:
-    """Append one audit row per request (errors included) and the 98 snapshot rows of each ok request."""
-    ts = F.current_timestamp()
-    logs = results.select(
+def audit_rows(results: DataFrame, model_name: str = MODEL_NAME, version: str = MODEL_VERSION) -> DataFrame:
+    """Scored requests as rows of the prediction log: what was sent, what was answered, and why it failed."""
+    ok = F.col("status") == "ok"
+    named = {"model_name": F.lit(model_name), "model_version": F.lit(version)}
+    answered = ["request_id", "prediction", "score", "threshold_used"]
+    answer = F.to_json(F.struct(*answered, *[c.alias(k) for k, c in named.items()]))
+    refusal = F.to_json(F.struct(F.lit("error").alias("status"), F.col("error_message").alias("message")))
+    return results.select(
+        F.xxhash64("request_id").alias("id"),
         "request_id",
         "client_id",
-        F.lit(model_name).alias("model_name"),
-        F.lit(version).alias("model_version"),
-        "prediction",
-        "score",
+        *[c.alias(k) for k, c in named.items()],
+        F.coalesce("prediction", F.lit(0)).alias("prediction"),
+        F.coalesce("score", F.lit(0.0)).alias("score"),
         "threshold_used",
-        ts.alias("prediction_timestamp"),
-        F.when(F.col("status") == "ok", F.lit(200)).otherwise(F.lit(422)).alias("status_code"),
+        "input_data",
+        F.when(ok, answer).otherwise(refusal).alias("output_data"),
+        F.current_timestamp().alias("prediction_timestamp"),
+        F.when(ok, F.lit(200)).otherwise(F.lit(422)).alias("status_code"),
         "error_message",
     )
+
+
+def log_request_results(spark: SparkSession, feats: DataFrame, results: DataFrame, model_name: str = MODEL_NAME, version: str = MODEL_VERSION) -> None:
+    """Append one audit row per request (errors included) and the 98 snapshot rows of each ok request."""
     ok = results.where(F.col("status") == "ok").select("request_id", "client_id")
-    snaps = served_snapshots(feats, ok, model_name, version)
-    append_new(spark, snaps, store_path(spark, "feature_snapshots"), ["request_id", "feature_name"])
-    append_new(spark, logs, store_path(spark, "prediction_logs"), ["request_id"])
+    append_new(spark, served_snapshots(feats, ok, model_name, version), store_path(spark, "feature_snapshots"), ["request_id", "feature_name"])
+    append_new(spark, audit_rows(results, model_name, version), store_path(spark, "prediction_logs"), ["request_id"])
 
 
 def served_snapshots(feats: DataFrame, ok: DataFrame, model_name: str, version: str) -> DataFrame:
@@ -161,8 +183,6 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     model = default_model_for(spark, data_dir)
     feats, results = score_request_batch(read_table(spark, data_dir, "scoring_requests"), apps, model)
     run = new_run_id()
-    from lendwatch.sources.stores import write_run
-
     stored = write_run(spark, results, "request_results")
     log_request_results(spark, feats, stored)
     counts = stored.agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "ok").alias("successes")).first()
@@ -170,7 +190,20 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         [(run, counts["requests"], counts["successes"], counts["requests"] - counts["successes"])],
         "run_id string, requests bigint, successes bigint, errors bigint",
     ).write.mode("append").parquet(store_path(spark, "request_batch_reports"))
-    return stored
+    return stored.drop("input_data")
+
+
+def write_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the incoming requests and append their complete audit rows to the prediction log.
+
+    The log holds a request once: scoring the same requests again adds nothing.
+    """
+    prepare(spark)
+    apps = read_table(spark, data_dir, "applications")
+    _, results = score_request_batch(read_table(spark, data_dir, "scoring_requests"), apps, default_model_for(spark, data_dir))
+    rows = write_run(spark, audit_rows(results), "request_audits")
+    append_new(spark, rows, store_path(spark, "prediction_logs"), ["request_id"])
+    return rows.drop("id")
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -103,11 +104,31 @@ DRIFT_METRICS_DDL = (
     "details STRING, computed_at TIMESTAMP"
 )
 
+EVALUATION_METRICS_DDL = (
+    "id BIGINT, model_name STRING, model_version STRING, dataset_name STRING, window_start TIMESTAMP, "
+    "window_end TIMESTAMP, roc_auc DOUBLE, pr_auc DOUBLE, precision_score DOUBLE, recall_score DOUBLE, "
+    "f1_score DOUBLE, fbeta_score DOUBLE, business_cost DOUBLE, tn BIGINT, fp BIGINT, fn BIGINT, tp BIGINT, "
+    "sample_size BIGINT, computed_at TIMESTAMP"
+)
+
+REGISTRATIONS_DDL = (
+    "id BIGINT, model_name STRING, model_version STRING, stage STRING, is_active BOOLEAN, deployed_at TIMESTAMP, "
+    "run_id STRING, training_data_version STRING, feature_list STRINGS, registered_at TIMESTAMP"
+)
+
+ALERTS_DDL = (
+    "id BIGINT, alert_type STRING, severity STRING, model_name STRING, model_version STRING, feature_name STRING, "
+    "title STRING, message STRING, context STRING, created_at TIMESTAMP"
+)
+
+ALERT_ACTIONS_DDL = "id BIGINT, alert_id BIGINT, action STRING, acted_at TIMESTAMP, actor STRING"
+
 _TYPES = {
     "BIGINT": LongType(),
     "INT": IntegerType(),
     "DOUBLE": DoubleType(),
     "STRING": StringType(),
+    "STRINGS": ArrayType(StringType()),
     "TIMESTAMP": TimestampType(),
     "BOOLEAN": BooleanType(),
 }
@@ -137,6 +158,10 @@ SCHEMAS: dict[str, StructType] = {
         "ground_truth_labels": GROUND_TRUTH_LABELS_DDL,
         "feature_snapshots": FEATURE_SNAPSHOTS_DDL,
         "drift_metrics": DRIFT_METRICS_DDL,
+        "evaluation_metrics": EVALUATION_METRICS_DDL,
+        "registrations": REGISTRATIONS_DDL,
+        "alerts": ALERTS_DDL,
+        "alert_actions": ALERT_ACTIONS_DDL,
     }.items()
 }
 

@@ -245,7 +245,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "scoring")
     _await(start_scoring(spark, data_dir, folder, model))
     stored = read_store(spark, f"{folder}/results")
-    return first_requests(stored).drop("batch_id", "payload")
+    return first_requests(stored).drop("batch_id", "payload", "input_data")
 
 
 # ---- drift -------------------------------------------------------------------

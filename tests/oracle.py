@@ -11,7 +11,7 @@ import pandas as pd
 TABLES = [
     "applications", "bureau", "bureau_balance", "previous_application", "installments_payments",
     "pos_cash_balance", "credit_card_balance", "scoring_requests", "prediction_logs", "ground_truth_labels",
-    "feature_snapshots", "drift_metrics",
+    "feature_snapshots", "drift_metrics", "evaluation_metrics", "registrations", "alerts", "alert_actions",
 ]
 
 
@@ -38,7 +38,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(v):
-    return None if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)) else v
+    return None if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and np.isnan(v)) else v
 
 
 def assert_same(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-6) -> None:

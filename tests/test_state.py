@@ -1,53 +1,90 @@
-"""Current state from change logs: model registry and alert actions (made-up logs)."""
+"""Current state from logs and stores: model registry, alerts, evaluations and labels (all made up)."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lendwatch.plans.alerts import alert_state, registry_state
+from lendwatch.plans.alerts import replay_alert_actions, replay_registrations
+from lendwatch.plans.evaluation import valid_evaluations
+from lendwatch.plans.labels import ingest_labels, stored_labels
+from lendwatch.sources.stores import new_generation, store_path
 
 
-def _ts(df, cols):
-    return df.select(*[F.to_timestamp(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+def test_registry_replays_the_log(spark):
+    # made-up registrations: v2 is activated over v1 at the same time but with a greater id; v1 is then archived
+    # while still called active; 8 is a copy of 3; 9 names no known stage; model n ends with no active version
+    rows = [
+        (2, "m", "v2", "production", True, "2024-03-01", ["a", "b"]),
+        (1, "m", "v1", "production", True, "2024-03-01", ["a"]),
+        (3, "m", "v3", "dev", False, "2024-04-01", []),
+        (3, "m", "v3", "dev", False, "2024-04-01", []),
+        (9, "m", "v1", "Production", True, "2024-05-01", None),
+        (5, "n", "v1", "production", True, "2024-01-01", None),
+        (6, "n", "v1", "archived", False, "2024-02-01", None),
+    ]
+    schema = "id long, model_name string, model_version string, stage string, is_active boolean, at string, feature_list array<string>"
+    log = spark.createDataFrame(rows, schema).select(
+        "*", F.to_timestamp("at").alias("registered_at"), F.lit(None).cast("timestamp").alias("deployed_at"), F.lit("r").alias("run_id"), F.lit("t").alias("training_data_version")
+    )
+    state = {(r.model_name, r.model_version): r for r in replay_registrations(log).collect()}
+    assert {k for k, r in state.items() if r.is_active} == {("m", "v2")}
+    assert len(state) == 4 and state["m", "v2"].feature_list == ["a", "b"]
+    last = state["n", "v1"]
+    assert (last.stage, str(last.created_at)[:10], str(last.updated_at)[:10]) == ("archived", "2024-01-01", "2024-02-01")
 
 
-def test_registry_latest_fields_and_one_active_version(spark):
-    # made-up registrations: v1 deployed then superseded by v2; v3 registered but never activated
+def test_alert_actions(spark):
+    alerts = spark.range(1, 6).select("id", *[F.lit("x").alias(c) for c in ("alert_type", "severity", "model_name", "model_version")], F.lit(None).cast("timestamp").alias("created_at"))
+    # made-up actions: 1 acknowledged twice; 2 resolved, acknowledged after that, and resolved again; 3 acknowledged and
+    # resolved at one time, in order of id; 4 has an unknown action; 5 none; the last row is a copy
     rows = [
-        ("m", "v1", "production", True, "2024-01-01 00:00:00", "2023-12-01 00:00:00", "2024-01-01 00:00:00"),
-        ("m", "v2", "staging", False, None, "2024-02-01 00:00:00", "2024-02-01 00:00:00"),
-        ("m", "v2", "production", True, "2024-03-01 00:00:00", "2024-02-01 00:00:00", "2024-03-01 00:00:00"),
-        ("m", "v3", "dev", False, None, "2024-04-01 00:00:00", "2024-04-01 00:00:00"),
-        ("n", "v1", "production", True, None, "2024-01-05 00:00:00", "2024-01-05 00:00:00"),
+        (1, 1, "acknowledge", "2024-01-02"),
+        (2, 1, "acknowledge", "2024-01-03"),
+        (3, 2, "resolve", "2024-01-02"),
+        (4, 2, "acknowledge", "2024-01-05"),
+        (5, 2, "resolve", "2024-01-06"),
+        (7, 3, "resolve", "2024-01-04"),
+        (6, 3, "acknowledge", "2024-01-04"),
+        (8, 4, "close", "2024-01-04"),
+        (9, 77, "resolve", "2024-01-04"),
+        (2, 1, "acknowledge", "2024-01-03"),
     ]
-    df = spark.createDataFrame(rows, "model_name string, model_version string, stage string, is_active boolean, deployed_at string, created_at string, registered_at string")
-    state = {(r.model_name, r.model_version): r for r in registry_state(_ts(df, ("deployed_at", "created_at", "registered_at"))).collect()}
-    assert state[("m", "v2")].stage == "production" and state[("m", "v2")].is_active
-    assert not state[("m", "v1")].is_active and not state[("m", "v3")].is_active
-    assert state[("n", "v1")].is_active
-    assert len(state) == 4
+    actions = spark.createDataFrame(rows, "id long, alert_id long, action string, at string").withColumn("acted_at", F.to_timestamp("at"))
+    day = lambda t: t and str(t)[:10]
+    found = {r.alert_id: (r.status, day(r.acknowledged_at), day(r.resolved_at)) for r in replay_alert_actions(alerts, actions).collect()}
+    assert found == {
+        1: ("acknowledged", "2024-01-03", None),
+        2: ("resolved", "2024-01-02", "2024-01-06"),
+        3: ("resolved", "2024-01-04", "2024-01-04"),
+        4: ("open", None, None),
+        5: ("open", None, None),
+    }
 
 
-def test_alert_actions(spark):
-    alerts = spark.createDataFrame(
-        [(1, "2024-01-01 00:00:00", "open"), (2, "2024-01-01 00:00:00", "open"), (3, "2024-01-01 00:00:00", "open")],
-        "alert_id bigint, created_at string, status string",
-    )
-    # made-up actions: 1 acknowledged twice, 2 resolved then acknowledged again, 3 untouched
-    actions = spark.createDataFrame(
-        [
-            (1, "acknowledge", "2024-01-02 00:00:00"),
-            (1, "acknowledge", "2024-01-03 00:00:00"),
-            (2, "resolve", "2024-01-02 00:00:00"),
-            (2, "acknowledge", "2024-01-05 00:00:00"),
-        ],
-        "alert_id bigint, action string, action_at string",
+def test_one_valid_run_per_evaluation(spark):
+    # made-up runs: 2 and 3 repeat evaluation 1 (an open window equals another open one), 4 has a closed window
+    rows = [(1, None, 0.5, "2024-01-01"), (2, None, 0.6, "2024-01-02"), (3, None, None, "2024-01-02"), (4, "2024-01-01", 0.7, "2024-01-01")]
+    runs = spark.createDataFrame(rows, "id long, start string, roc_auc double, at string").select(
+        "id", *[F.lit("m").alias(c) for c in ("model_name", "model_version", "dataset_name")], F.to_timestamp("start").alias("window_start"),
+        F.lit(None).cast("timestamp").alias("window_end"), "roc_auc", F.to_timestamp("at").alias("computed_at"),
     )
-    out = {r.alert_id: r for r in alert_state(_ts(alerts, ("created_at",)), _ts(actions, ("action_at",))).collect()}
-    assert out[1].status == "acknowledged" and str(out[1].acknowledged_at).startswith("2024-01-03")
-    assert out[2].status == "resolved" and str(out[2].resolved_at).startswith("2024-01-02")
-    assert str(out[2].acknowledged_at).startswith("2024-01-02")
-    assert out[3].status == "open" and out[3].acknowledged_at is None
+    assert sorted((r.id, r.roc_auc, r.is_latest) for r in valid_evaluations(runs).collect()) == [(3, None, True), (4, 0.7, False)]
+
+
+def test_label_store_is_replaced_by_a_backfill(spark):
+    schema = "id long, request_id string, client_id long, true_label int, label_source string, observed_at timestamp, notes string"
+    feed = lambda *ids: spark.createDataFrame([(i, f"r{i}", None, 1, None, None, None) for i in ids], schema)
+    ids = lambda: sorted(r.id for r in stored_labels(spark).collect())
+    ingest_labels(spark, feed(1, 2), "backfill")
+    assert ids() == [1, 2]
+    assert ingest_labels(spark, feed(2, 3))[1]["added"] == 1
+    assert ingest_labels(spark, feed(2, 3))[1]["added"] == 0
+    assert ids() == [1, 2, 3]
+    ingest_labels(spark, feed(9), "backfill")
+    assert ids() == [9]
+    # a rewrite may read the store that it replaces
+    new_generation(spark, stored_labels(spark).withColumn("request_id", F.lit("linked")), store_path(spark, "ground_truth_labels"))
+    assert [r.request_id for r in stored_labels(spark).collect()] == ["linked"]
 
 
 def test_pair_labels_falls_back_to_client_ids(spark):
