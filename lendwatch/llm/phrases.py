@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.llm.blocks import in_blocks, mix, utf8_view
 from lendwatch.llm.components import stored
+from lendwatch.llm.filters import filter_of, in_filter
 from lendwatch.llm.shingles import BASE, word_hashes
 
 LEAST = 10
@@ -31,7 +32,6 @@ BREAKS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)
 WORD_BITS = 21
 BURST = 1 << 14
 ENTRIES = 1 << 20
-FILTER_BITS = 27
 ROWS = 1 << 16
 
 
@@ -120,12 +120,6 @@ def read_words(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[str]
     return mix(hashes + salts[lang]), np.cumsum(broken)[begins] + owner, langs, lang, begins, stops
 
 
-def in_filter(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Whether a filter may hold each id; it never denies one that it holds."""
-    place = ids >> np.uint64(64 - FILTER_BITS)
-    return (bits[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
 def pair_id(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * BASE + second)
 
@@ -190,20 +184,6 @@ def merged_counts(docs: DataFrame, length: int, words: np.ndarray | None = None,
     return runs.groupBy(*keys).agg(*[F.min(c).alias(c) for c in named], F.sum("n").alias("n"))
 
 
-def filter_of(ids: DataFrame) -> np.ndarray:
-    """A bitmap of ``2**FILTER_BITS`` places for the column ``id``.
-
-    Its size is fixed. The more ids it holds, the more others pass too: these
-    are counted for nothing, but never change a result.
-    """
-    place = F.shiftrightunsigned("id", 64 - FILTER_BITS)
-    bits = ids.groupBy(F.shiftright(place, 6).alias("slot")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    found = bits.toArrow()
-    made = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    made[found.column("slot").to_numpy()] = found.column("bits").to_numpy()
-    return made.view(np.uint64)
-
-
 def pair_ids(pairs: DataFrame) -> DataFrame:
     """The filter ids of pairs of words, as tasks compute them."""
 

@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwatch.llm.blocks import map_texts, mix, utf8_view
 from lendwatch.llm.components import stored
+from lendwatch.llm.filters import may_be_in
 from lendwatch.llm.shingles import BASE, INVERSE, powers
 
 WINDOW = 400
@@ -140,8 +141,13 @@ def remove_repeated_text(docs: DataFrame, keep: list[str], text_col: str = "text
     count as empty; texts under 400 bytes stay whole. One row per input row.
 
     A text is known by a digest, so copies of whole texts are settled by a
-    count, however many there are.
+    count, however many there are. Only texts that a filter cannot rule out
+    travel to the spans found in them.
     """
+
+    def among(found: DataFrame) -> Column:
+        return may_be_in(found.select(F.xxhash64("digest").alias("id")), F.xxhash64("_digest"))
+
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
     known = docs.withColumn("_digest", F.unhex(F.substring(F.sha2(text, 256), 1, 32)))
     long = known.where(F.octet_length(text_col) >= WINDOW)
@@ -159,7 +165,8 @@ def remove_repeated_text(docs: DataFrame, keep: list[str], text_col: str = "text
     whole = shared.join(groups.where("a != b").select("anchor", "whole"), ["anchor", "whole"]).select("digest", "first", "last")
     mixed = groups.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
     asked = groups.join(mixed, "anchor").select("one.*").groupBy("digest").agg(F.collect_list(F.struct("place", "first", "last")).alias("asked"))
-    sources = known.select(F.col("_digest").alias("digest"), F.col(f"`{text_col}`").alias("text")).dropDuplicates(["digest"]).join(asked, "digest")
+    asked = stored(asked)
+    sources = known.where(among(asked)).select(F.col("_digest").alias("digest"), F.col(f"`{text_col}`").alias("text")).dropDuplicates(["digest"]).join(asked, "digest")
     blocks = map_texts(sources, ["digest", "asked"], "text", "blocks array<struct<core: long, whole: long, first: int, last: int, windows: array<long>>>", list_blocks)
     blocks = stored(blocks.select("row.digest", F.explode("blocks").alias("b")).select("digest", "b.*"))
     cores = blocks.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).where("n > 1").select("core", "mixed")
@@ -171,9 +178,11 @@ def remove_repeated_text(docs: DataFrame, keep: list[str], text_col: str = "text
     copies = known.groupBy(F.col("_digest").alias("digest")).agg(F.count("*").alias("n"), F.first(F.octet_length(text)).alias("size"))
     copies = copies.where((F.col("n") > 1) & (F.col("size") >= WINDOW)).select("digest", F.lit(0).alias("first"), (F.col("size") - WINDOW).alias("last"))
 
-    spans = whole.unionByName(edges).unionByName(copies).groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("_spans"))
-    joined = known.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept_row"), "_digest", text.alias("text")).join(spans, F.col("_digest") == F.col("digest"), "left")
-    found = map_texts(joined.withColumnRenamed("_spans", "spans"), ["kept_row", "spans"], "text", "kept binary, n_removed long, n_spans long, n_bytes long", cut_spans)
+    spans = stored(whole.unionByName(edges).unionByName(copies).groupBy("digest").agg(F.collect_set(F.struct("first", "last")).alias("spans")))
+    rows = known.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("kept_row"), "_digest", text.alias("text"), among(spans).alias("_met"))
+    met = rows.where("_met").join(spans, F.col("_digest") == F.col("digest"), "left").select("kept_row", "spans", "text")
+    untouched = rows.where("not _met").select("kept_row", F.lit(None).cast(spans.schema["spans"].dataType).alias("spans"), "text")
+    found = map_texts(met.unionByName(untouched), ["kept_row", "spans"], "text", "kept binary, n_removed long, n_spans long, n_bytes long", cut_spans)
     return found.select(F.col("row.kept_row").alias("row"), "kept", "n_removed", "n_spans", "n_bytes")
 
 
