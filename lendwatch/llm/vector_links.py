@@ -8,7 +8,9 @@ trying each of them. Vectors that share a filter are compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,27 @@ def unit_vectors(column: pa.ChunkedArray | pa.Array, dimensions: int) -> np.ndar
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Sorted rows in tables that never split a group, and where the groups of each table begin and end."""
+    rest = None
+    for batch in chain(batches, [None]):
+        if batch is not None and not batch.num_rows:
+            continue
+        parts = [t for t in (rest, batch and pa.Table.from_batches([batch])) if t is not None]
+        if not parts:
+            return
+        rows = pa.concat_tables(parts).combine_chunks()
+        codes = [rows.column(k).combine_chunks().dictionary_encode().indices.to_numpy() for k in keys]
+        new = np.flatnonzero(np.any([c[1:] != c[:-1] for c in codes], axis=0)) + 1
+        cuts = [0, *new.tolist(), len(rows)]
+        if batch is None:
+            yield rows, cuts
+        else:  # the last group may go on in the next batch
+            rest = rows.slice(cuts[-2])
+            if len(cuts) > 2:
+                yield rows.slice(0, cuts[-2]), cuts[:-1]
+
+
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label", cosine: float = COSINE, dimensions: int = DIMENSIONS) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``cosine``.
 
@@ -106,33 +129,38 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         .drop("blocks", "other")
     )
 
-    nothing = pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "least": pa.array([], pa.int64())})
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids, own, copies = (table.column(c).to_numpy() for c in ("first", "own", "copies"))
-        units = unit_vectors(table.column("vector"), dimensions)
+    def compare(rows: pa.Table, units: np.ndarray) -> pa.Table | None:
         linked = units @ units.T >= cosine
         np.fill_diagonal(linked, False)
-        if table.column("i")[0] != table.column("j")[0]:
-            linked &= own[:, None] != own[None, :]
         if not linked.any():
-            return nothing
+            return None
+        ids, own, copies = (rows.column(c).to_numpy() for c in ("first", "own", "copies"))
+        if rows.column("i")[0] != rows.column("j")[0]:
+            linked &= own[:, None] != own[None, :]
         some = linked.any(axis=1)
-        table, ids, copies, linked = table.filter(pa.array(some)), ids[some], copies[some], linked[np.ix_(some, some)]
-        earlier = table.column("filters").combine_chunks()
+        rows, ids, copies, linked = rows.filter(pa.array(some)), ids[some], copies[some], linked[np.ix_(some, some)]
+        earlier = rows.column("filters").combine_chunks()
         distinct, index = np.unique(earlier.flatten().to_numpy(), return_inverse=True)
         shared = np.zeros((len(ids), len(distinct)), np.float32)
         shared[np.repeat(np.arange(len(ids)), np.diff(earlier.offsets.to_numpy())), index] = 1
         linked &= shared @ shared.T == 0
         least = ids
         while True:
-            lower = np.minimum(least, np.where(linked, least[None, :], least[:, None]).min(axis=1))
+            lower = np.minimum(least, np.where(linked, least[None, :], least[:, None]).min(axis=1, initial=np.iinfo(np.int64).max))
             if (lower == least).all():
                 break
             least = lower
         return pa.table({"id": ids, "links": linked @ copies, "least": least}).filter(pa.array(linked.any(axis=1)))
 
-    found = stored(paired.groupBy("label", "filter", "i", "j").applyInArrow(compare, "id long, links long, least long"))
+    def compare_groups(batches):
+        for rows, cuts in whole_groups(batches, group):
+            units = unit_vectors(rows.column("vector"), dimensions)
+            for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+                if stop - start > 1 and (links := compare(rows.slice(start, stop - start), units[start:stop])) is not None:
+                    yield from links.to_batches()
+
+    group = ["label", "filter", "i", "j"]
+    found = stored(paired.repartition(*group).sortWithinPartitions(*group).mapInArrow(compare_groups, "id long, links long, least long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links")).withColumnRenamed("id", "first")
     in_class = usable.join(classes, ["label", "vector"]).select("id", "first", "copies")
     # every id names the least one that its block reaches over links, so no link is lost to the components
