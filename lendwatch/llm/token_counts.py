@@ -22,6 +22,7 @@ from lendwatch.llm.bpe import read_definition
 CHUNK = 1 << 16
 OVERLAP = 1 << 9
 BLOCK = 1 << 20
+NO_SPACE = "\x1c\x1d\x1e\x1f"  # white space to Python, but not to the vocabularies' patterns
 TOKEN_LIMIT = 2048
 
 
@@ -52,7 +53,7 @@ def count_in_chunks(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap
             after = min(len(text), begin + max(chunk, 2 * width))
             following = token_starts(tokenizer, text, begin, after)
             # a token at a cut may be a part of a longer one, but none reaches over white space
-            common = [p for p in {*now} & {*following} if begin < p < stop and text[p - 1].isspace()]
+            common = [p for p in {*now} & {*following} if begin < p < stop and text[p - 1].isspace() and text[p - 1] not in NO_SPACE]
             if common:
                 seam = max(common)
                 total += sum(p < seam for p in now)
