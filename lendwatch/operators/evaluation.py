@@ -27,7 +27,7 @@ def score_counts(
     )
 
 
-def ranked_scores(counts: DataFrame, group_cols: Sequence[str], n_buckets: int = 128, materialize: bool = True) -> DataFrame:
+def ranked_scores(counts: DataFrame, group_cols: Sequence[str], n_buckets: int | None = None, materialize: bool = True) -> DataFrame:
     """Adds ``pos_below``/``neg_below`` (strictly lower scores) and group totals ``P``/``N``."""
     keys = list(group_cols) or ["_all"]
     if not group_cols:

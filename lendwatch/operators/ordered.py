@@ -7,8 +7,8 @@ the *smaller* values of that group. A plain ``Window.partitionBy(group)
 one task. Instead:
 
 1. the caller pre-aggregates to one row per (group, distinct value);
-2. approximate quantiles of the values cut each group into ``n_buckets``
-   ranges (a bounded sketch per group);
+2. approximate quantiles of the values cut each group into ranges of about
+   ``RANGE_ROWS`` rows (a sketch per group), as many as its size asks for;
 3. a window runs inside each (group, bucket) range only;
 4. per-bucket totals, prefix-summed over the (tiny) bucket table, are added
    back as offsets.
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.session import cut_lineage
 
-DEFAULT_BUCKETS = 128
+RANGE_ROWS = 1 << 16
 
 
 def _group_keys(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -39,7 +39,7 @@ def running_totals(
     group_cols: Sequence[str],
     value_col: str,
     sum_cols: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
     with_next: bool = False,
     materialize: bool = True,
 ) -> DataFrame:
@@ -48,15 +48,17 @@ def running_totals(
     ``df`` must hold one row per (group, value); ``value_col`` must be non-null.
     With ``with_next`` also adds ``next_value``, the next larger value of the
     group (null for the largest). Pass ``materialize=False`` when ``df`` is
-    already a stored (checkpointed) table.
+    already a stored (checkpointed) table. ``n_buckets`` fixes the number of
+    ranges, which otherwise follows the number of rows; the result is the same.
     """
     base, keys = _group_keys(df, group_cols)
     # the input is read three times below (sketch, windows, bucket totals): store it once
     if materialize:
         base = cut_lineage(base)
+    n_buckets = n_buckets or max(2, -(-base.count() // RANGE_ROWS))
     fractions = [i / n_buckets for i in range(1, n_buckets)]
     bounds = base.groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(value_col, fractions, 10000)).alias("_bounds")
+        F.array_distinct(F.percentile_approx(value_col, fractions, max(10000, 4 * n_buckets))).alias("_bounds")
     )
     cond = [base[k].eqNullSafe(bounds[k]) for k in keys]
     b = base.join(bounds, cond, "left").select(
@@ -98,7 +100,7 @@ def exact_percentiles(
     group_cols: Sequence[str],
     value_col: str,
     quantiles: dict[str, float],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Exact percentiles with linear interpolation between order statistics.
 
@@ -143,7 +145,7 @@ def exact_percentiles_of(
     df: DataFrame,
     group_cols: Sequence[str],
     spec: dict[str, tuple[str, float]],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = None,
 ) -> DataFrame:
     """Exact percentiles of several columns in one pass.
 

@@ -19,11 +19,12 @@ def _rows(n=3000, seed=7):
     return [(str(a), float(b), int(c)) for a, b, c in zip(g, s, y)]
 
 
-def test_running_totals_match_brute_force(spark):
+@pytest.mark.parametrize("ranges", [None, 2, 16])
+def test_running_totals_match_brute_force(spark, ranges):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, score double, y int")
     counts = ev.score_counts(df, ["g"], "score", "y")
-    got = {(r.g, r.score): (r.pos_below, r.neg_below) for r in running_totals(counts, ["g"], "score", ["pos", "neg"], n_buckets=16).collect()}
+    got = {(r.g, r.score): (r.pos_below, r.neg_below) for r in running_totals(counts, ["g"], "score", ["pos", "neg"], n_buckets=ranges).collect()}
     for (g, s), (pb, nb) in got.items():
         assert pb == sum(1 for a, b, c in rows if a == g and b < s and c == 1)
         assert nb == sum(1 for a, b, c in rows if a == g and b < s and c == 0)
