@@ -145,9 +145,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Of rows that share an id one stays; rows with a null id all stay.
     """
     found = near_duplicates(docs, id_col, text_col)
-    dropped = found.where("not kept").select(F.col(id_col).alias("dropped_id")).distinct()
+    dropped = found.where("not kept").select(id_col).distinct()
     named = docs.where(F.col(id_col).isNotNull())
-    kept = named.join(dropped, F.col(id_col) == F.col("dropped_id"), "left_anti").dropDuplicates([id_col])
+    kept = named.join(dropped, id_col, "left_anti").dropDuplicates([id_col])
     return kept.unionByName(docs.where(F.col(id_col).isNull()))
 
 

@@ -72,7 +72,7 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     for row in rows:
         if row.doc_id is not None:
             assert (row.n_shingles, row.component_id, row.kept) == (len(sets[row.doc_id]), least[row.doc_id], least[row.doc_id] == row.doc_id)
-    kept = near_duplicates.drop_near_duplicates(frame)
+    kept = near_duplicates.drop_near_duplicates(frame.withColumn("dropped_id", F.lit(1)))
     assert kept.count() == len(set(least.values())) + 1
 
 
