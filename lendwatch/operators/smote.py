@@ -4,8 +4,9 @@ Neighbours are found on standardised features with a uniform grid: a query
 point is compared with the points of its own and the adjacent cells (3^d
 cells), which contain every point within one cell side of it. A query whose
 k-th nearest candidate is within one cell side is therefore exact; the other
-queries go on with cells twice as wide, until none is left. Piles of equal points
-are settled by their ids alone, so every answer is exact and none needs all pairs.
+queries go to the next round with cells twice as wide. A last round compares
+the few remaining queries with every point. No step compares all pairs of
+the data, and every answer is exact.
 
 Synthetic rows are then generated in parallel from ``spark.range``: row j
 takes source j modulo the minority size (in seeded-hash order), a seeded
@@ -15,17 +16,14 @@ neighbour among the source's k nearest, and a seeded u in [0, 1).
 from __future__ import annotations
 
 import math
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.operators.sampling import hash_rank
-from lendwatch.session import cut_lineage
 
 _SCALE = float(2**31)
-CELL_PARTS = 4
 
 
 def standardise(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
@@ -39,57 +37,50 @@ def standardise(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
     return df.select("*", *zs), [f"_z{i}" for i in range(len(cols))]
 
 
-def nearest_neighbours(points: DataFrame, key: str, zcols: list[str], k: int = 5) -> DataFrame:
-    """(key, nb, dist, rank) for the k nearest other points of every point (Euclidean, ties by id).
-
-    Points that lie in one place are settled first: a pile of more than ``k``
-    points has its neighbours in itself, each point the next ones by id. Other
-    piles are compared as one point. The search looks into a grid; a point is
-    done once its k-th neighbour is nearer than a cell is wide, since nothing
-    outside the cells around it can be closer. The cells double until every
-    point is done. Crowded cells are dealt to several tasks. Points with a null
-    or infinite coordinate take no part.
-    """
+def nearest_neighbours(points: DataFrame, key: str, zcols: list[str], k: int = 5, max_rounds: int = 6) -> DataFrame:
+    """(key, nb, dist, rank) for the k nearest other points of every point (Euclidean, ties by id)."""
     d = len(zcols)
-    finite = reduce(lambda a, b: a & b, [F.abs(z) < float("inf") for z in zcols])
-    pts = cut_lineage(points.select(key, *zcols).where(finite))
-    n = pts.count()
+    n = points.count()
+    pts = points.select(key, *zcols).persist()
     kk = min(k, max(n - 1, 0))
     if kk == 0:
         return pts.sparkSession.createDataFrame([], f"{key} bigint, nb bigint, dist double, rank int")
-    place = Window.partitionBy(*zcols)
-    piled = pts.select("*", F.count(F.lit(1)).over(place).alias("_size"), F.row_number().over(place.orderBy(key)).alias("_at"))
-    large = piled.where(F.col("_size") > kk)
-    following = large.select(*zcols, F.col(key).alias("nb"), F.col("_at").alias("_nb_at"))
-    steps = large.select("*", F.explode(F.sequence(F.lit(1), F.lit(kk))).alias("rank")).withColumn("_nb_at", (F.col("_at") + F.col("rank") - 1) % F.col("_size") + 1)
-    done = [steps.join(following, [*zcols, "_nb_at"]).select(key, "nb", F.lit(0.0).alias("dist"), "rank")]
-    # of a pile no more than k + 1 points can be anyone's nearest k
-    near_enough = piled.where(F.col("_at") <= kk + 1)
-    pending = cut_lineage(piled.where(F.col("_size") <= kk).select(key, *zcols))
-    side = 4.0 / max(n / (2.0 * kk), 1.0) ** (1.0 / d)
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in product((-1, 0, 1), repeat=d)])
-    cells = [f"_c{i}" for i in range(d)]
-    while not pending.isEmpty():
-        cell = [F.floor(F.col(z) / side).cast("long") for z in zcols]
-        candidates = near_enough.select(
-            F.col(key).alias("nb"),
-            *[F.col(z).alias(f"_n{i}") for i, z in enumerate(zcols)],
-            *[c.alias(name) for c, name in zip(cell, cells, strict=True)],
-            F.pmod(F.xxhash64(key), F.lit(CELL_PARTS)).cast("int").alias("_part"),
+    h = 4.0 / max(n / (2.0 * kk), 1.0) ** (1.0 / d)
+    offsets = [list(o) for o in product((-1, 0, 1), repeat=d)]
+    pending = pts
+    done = []
+    for r in range(max_rounds + 1):
+        last = r == max_rounds
+        side = h * 2**r
+        cell = (lambda c: F.lit(0)) if last else (lambda c: F.floor(F.col(c) / side).cast("long"))
+        cand = pts.select(
+            F.col(key).alias("nb"), *[F.col(z).alias(f"_n{i}") for i, z in enumerate(zcols)], *[cell(z).alias(f"_c{i}") for i, z in enumerate(zcols)]
         )
-        queries = pending.select("*", F.explode(offsets).alias("_off")).select(
-            key, *zcols, *[(c + F.col("_off")[i]).alias(cells[i]) for i, c in enumerate(cell)], F.lit(list(range(CELL_PARTS))).alias("_parts")
-        ).withColumn("_part", F.explode("_parts"))
-        pairs = queries.join(candidates, [*cells, "_part"]).where(F.col(key) != F.col("nb"))
+        if last:
+            q = pending.select(key, *zcols, *[F.lit(0).alias(f"_c{i}") for i in range(d)])
+        else:
+            q = pending.select(key, *zcols, F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_off"))
+            q = q.select(key, *zcols, *[(cell(z) + F.col("_off")[i]).alias(f"_c{i}") for i, z in enumerate(zcols)])
+        pairs = q.join(cand, [f"_c{i}" for i in range(d)]).where(F.col(key) != F.col("nb"))
         dist = F.sqrt(sum(((F.col(z) - F.col(f"_n{i}")) ** 2 for i, z in enumerate(zcols)), F.lit(0.0)))
-        order = Window.partitionBy(key).orderBy("dist", "nb")
-        top = pairs.select(key, "nb", dist.alias("dist")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= kk)
-        found = cut_lineage(top.withColumn("_within", F.max(F.when(F.col("rank") == kk, F.col("dist"))).over(Window.partitionBy(key)) <= side))
-        settled = found.where("_within").drop("_within")
-        done.append(settled)
-        pending = cut_lineage(pending.join(settled, key, "left_anti"))
-        side *= 2
-    return reduce(DataFrame.unionByName, done)
+        near = pairs.select(key, "nb", dist.alias("dist"))
+        # candidates per query are the points of 3^d cells around it, not a whole group
+        w = Window.partitionBy(key).orderBy("dist", "nb")
+        top = near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= kk)
+        if last:
+            done.append(top)
+            break
+        kth = top.groupBy(key).agg(F.count(F.lit(1)).alias("_got"), F.max("dist").alias("_kd"))
+        ok = kth.where((F.col("_got") == kk) & (F.col("_kd") <= side)).select(key)
+        resolved = top.join(ok, key, "left_semi").persist()
+        done.append(resolved)
+        pending = pending.join(ok, key, "left_anti").persist()
+        if pending.count() == 0:
+            break
+    out = done[0]
+    for p in done[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def synthesize(minority: DataFrame, key: str, cols: list[str], neighbours: DataFrame, count: int, seed: int) -> DataFrame:

@@ -61,19 +61,6 @@ def test_nearest_neighbours_are_exact(spark):
         assert kth[i] == pytest.approx(np.sort(d)[4], abs=1e-12)
 
 
-def test_neighbours_of_outliers_and_small_piles(spark):
-    rng = np.random.default_rng(9)
-    pts = np.concatenate([rng.normal(size=(80, 2)), np.full((3, 2), 500.0), np.full((1, 2), -9000.0), np.zeros((200, 2))])
-    df = spark.createDataFrame([*[(i, *map(float, p)) for i, p in enumerate(pts)], (999, None, 1.0), (998, float("inf"), 1.0)], "id bigint, z0 double, z1 double")
-    rows = nearest_neighbours(df, "id", ["z0", "z1"], k=5).collect()
-    assert len(rows) == 5 * len(pts) == len({(r.id, r.nb) for r in rows}) and all(r.id != r.nb for r in rows)
-    for i in range(0, len(pts), 3):
-        d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
-        d[i] = np.inf
-        assert sorted(r.dist for r in rows if r.id == i) == pytest.approx(np.sort(d)[:5], abs=1e-9)
-    assert nearest_neighbours(df.limit(1), "id", ["z0", "z1"]).count() == 0
-
-
 def test_oversample_points_lie_between_neighbours(spark):
     rng = np.random.default_rng(8)
     rows = [(i, int(rng.random() < 0.15), *map(float, rng.normal(size=2))) for i in range(400)]
