@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendwatch.functions.common import count_when, is_error_row, safe_ratio
+from lendwatch.plans.evaluation import VERSION, matured_pairs
 from lendwatch.plans.reports import alerts_from_drift, severity_band
-from lendwatch.session import prepare
+from lendwatch.session import cut_lineage, prepare
 from lendwatch.sources.stores import append_new, store_path
 from lendwatch.sources.tables import read_table
 
@@ -43,6 +45,103 @@ FROM drift_metrics WHERE feature_name = '__dataset__' AND drift_detected
 """
 
 
+# Least acceptable recall, and the most acceptable mean latency and share of failed requests.
+PERFORMANCE_LIMITS = {"recall": 0.60, "latency_ms": 800.0, "error_rate": 0.05}
+
+
+def weekly_performance(logs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Recall, mean latency and error rate per model version and week (its Monday, UTC), one row per metric.
+
+    Recall comes from the labelled requests alone, so its rows are counted
+    separately and stand beside the others; a metric without data is null.
+    """
+    week = F.to_date(F.date_trunc("week", "prediction_timestamp")).alias("week")
+
+    def metric(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value.alias("metric_value"))
+
+    defaults = F.col("true_label") == 1
+    recall = matured_pairs(logs, labels).groupBy(*VERSION, week).agg(
+        metric("recall", safe_ratio(count_when(defaults & (F.col("prediction") == 1)), count_when(defaults))).alias("_m")
+    )
+    traffic = logs.groupBy(*VERSION, week).agg(
+        metric("latency_ms", F.avg("latency_ms")).alias("_latency"),
+        metric("error_rate", safe_ratio(count_when(is_error_row()), F.count(F.lit(1)))).alias("_errors"),
+    )
+    each = traffic.select(*VERSION, "week", F.explode(F.array("_latency", "_errors")).alias("_m"))
+    return each.unionByName(recall).select(*VERSION, "week", "_m.*")
+
+
+def performance_alerts(weekly: DataFrame) -> DataFrame:
+    """The weekly metrics past their limit, graded by how far; a value equal to its limit is fine."""
+    limits = F.create_map(*[F.lit(x) for entry in PERFORMANCE_LIMITS.items() for x in entry])
+    value, limit = F.col("metric_value"), F.col("limit_value")
+    low_is_bad = F.col("metric") == "recall"
+    # no recall at all has no finite ratio: it gets the highest grade
+    ratio = F.when(low_is_bad, F.try_divide(limit, value)).otherwise(value / limit)
+    named = F.concat_ws(" ", "model_name", "model_version")
+    return (
+        weekly.withColumn("limit_value", limits[F.col("metric")])
+        .where(F.when(low_is_bad, value < limit).otherwise(value > limit))
+        .select(
+            *VERSION,
+            "week",
+            "metric",
+            "metric_value",
+            "limit_value",
+            severity_band(ratio).alias("severity"),
+            F.concat(F.col("metric"), F.lit(" past its limit on "), named).alias("title"),
+            F.format_string("%s was %.4f in the week of %s (limit %.2f)", "metric", "metric_value", F.col("week").cast("string"), "limit_value").alias("message"),
+        )
+    )
+
+
+def raise_performance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open an alert for every model version and week whose recall, latency or error rate is past its limit.
+
+    The alerts join those on drift in the alert store. An id made of version,
+    week and metric keeps reruns from adding any.
+    """
+    prepare(spark)
+    weekly = weekly_performance(read_table(spark, data_dir, "prediction_logs"), read_table(spark, data_dir, "ground_truth_labels"))
+    raised = cut_lineage(performance_alerts(weekly))
+    stored = raised.select(
+        F.xxhash64(*VERSION, "week", "metric").alias("metric_id"),
+        F.lit("performance").alias("alert_type"),
+        F.lit("open").alias("status"),
+        "severity",
+        *VERSION,
+        F.current_timestamp().alias("created_at"),
+        "title",
+        "message",
+    )
+    append_new(spark, stored, store_path(spark, "alerts"), ["metric_id"])
+    return raised
+
+
+RAISE_PERFORMANCE_ALERTS_SQL = """
+WITH l AS (SELECT *, CAST(date_trunc('week', prediction_timestamp) AS DATE) AS week FROM prediction_logs),
+m AS (
+  SELECT model_name, model_version, week, 'recall' AS metric, 0.6 AS limit_value,
+         COUNT(*) FILTER (true_label = 1 AND prediction = 1) * 1.0 / NULLIF(COUNT(*) FILTER (true_label = 1), 0) AS metric_value
+  FROM l JOIN ground_truth_labels g ON l.request_id = g.request_id
+  WHERE status_code = 200 AND true_label IN (0, 1) GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT model_name, model_version, week, 'latency_ms', 800, AVG(latency_ms) FROM l GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT model_name, model_version, week, 'error_rate', 0.05,
+         AVG(CASE WHEN status_code BETWEEN 200 AND 299 AND COALESCE(TRIM(error_message), '') = '' THEN 0.0 ELSE 1.0 END)
+  FROM l GROUP BY 1, 2, 3),
+r AS (
+  SELECT *, CASE WHEN metric <> 'recall' THEN metric_value / limit_value
+                 WHEN metric_value > 0 THEN limit_value / metric_value ELSE 9 END AS ratio
+  FROM m WHERE CASE WHEN metric = 'recall' THEN metric_value < limit_value ELSE metric_value > limit_value END)
+SELECT model_name, model_version, week, metric, metric_value, CAST(limit_value AS DOUBLE) AS limit_value,
+       CASE WHEN ratio < 1.25 THEN 'low' WHEN ratio < 2 THEN 'medium' ELSE 'high' END AS severity
+FROM r
+"""
+
+
 def grade_drift(drift: DataFrame) -> DataFrame:
     """Distance to threshold, ratio in the statistic's own direction, and a grade."""
     mv, thr = F.col("metric_value"), F.col("threshold_value")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 
 import duckdb
 import numpy as np
@@ -34,6 +35,8 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = df[c].astype("float64")
         elif df[c].dtype == object:
             df[c] = df[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            if df[c].map(lambda v: isinstance(v, date)).any():
+                df[c] = pd.to_datetime(df[c])
     return df
 
 
