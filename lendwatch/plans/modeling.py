@@ -22,7 +22,7 @@ from lendwatch.operators import evaluation as ev
 from lendwatch.operators import sampling as sp
 from lendwatch.operators.encoding import Encoder
 from lendwatch.operators.models import ID, LABEL, DefaultModel, input_columns, train_default
-from lendwatch.session import prepare
+from lendwatch.session import cut_lineage, prepare
 from lendwatch.sources.stores import append_new, new_run_id, store_path, write_run
 from lendwatch.sources.tables import read_table
 
@@ -357,45 +357,71 @@ def source_importances(model: DefaultModel, sample: DataFrame) -> dict[str, floa
     return {c: v / total for c, v in out.items()}
 
 
-def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = SEED) -> DataFrame:
-    """Mean loss of test recall at the chosen threshold when each raw column is shuffled across test rows.
+def column_parts(model: DefaultModel, df: DataFrame) -> tuple[DataFrame, list[str], float]:
+    """What every input column adds to a row's log odds under a logistic model.
 
-    All (column, repeat) shuffles are scored in one batch: each repeat's
-    permutation pairs the rows' id-hash ranks under two seeds.
+    Returns the rows with ``parts``, one number per column, the columns, and the constant term.
     """
-    apps = _apps(spark, data_dir)
-    train, test = split(apps)
-    model = train_default(train, "logistic", served=True)
-    cols = [c for c in apps.columns if c not in (ID, LABEL)]
-    base = model.decide(model.score(test))
-    baseline = base.agg(ratio0(count_when((F.col("prediction") == 1) & (F.col(LABEL) == 1)), count_when(F.col(LABEL) == 1))).first()[0]
-    ranked = sp.hash_rank(test, [], ID, seed).withColumnRenamed("_rank", "_pos")
-    copies = []
-    for r in range(repeats):
-        donor = sp.hash_rank(test, [], ID, seed + 1 + r).select(
-            F.col("_rank").alias("_pos"), *[F.col(c).alias(f"_p_{c}") for c in cols]
-        )
-        copies.append(ranked.join(donor, "_pos").withColumn("_repeat", F.lit(r)))
-    permuted = copies[0]
-    for c in copies[1:]:
-        permuted = permuted.unionByName(c)
-    exploded = permuted.select("*", F.explode(F.array(*[F.lit(c) for c in cols])).alias("_col"))
-    swapped = exploded.select(
-        ID, LABEL, "_repeat", "_col", *[F.when(F.col("_col") == c, F.col(f"_p_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
-    )
-    scored = model.decide(model.score(swapped, keep=(ID, LABEL, "_repeat", "_col")))
-    recall = scored.groupBy("_col", "_repeat").agg(
-        ratio0(count_when((F.col("prediction") == 1) & (F.col(LABEL) == 1)), count_when(F.col(LABEL) == 1)).alias("r")
-    )
-    per_col = recall.groupBy("_col").agg(F.avg("r").alias("mean_permuted_recall"))
-    return per_col.select(
-        F.col("_col").alias("column_name"),
-        F.lit(float(baseline)).alias("baseline_recall"),
-        "mean_permuted_recall",
-        (F.lit(float(baseline)) - F.col("mean_permuted_recall")).alias("importance"),
+    from lendwatch.operators.models import prepare_inputs
+
+    fitted = model.pipeline.stages[-1]
+    columns = model.nums + model.cats
+    terms = {c: F.lit(0.0) for c in columns}
+    for j, ((source, _), w) in enumerate(zip(model.slots(df), fitted.coefficients.toArray())):
+        terms[source] = terms[source] + F.get("_x", F.lit(j)) * float(w)
+    out = model.pipeline.transform(prepare_inputs(df, model.nums, model.cats)).select(ID, LABEL, vector_to_array("features").alias("_x"))
+    return out.select(ID, LABEL, F.array(*terms.values()).alias("parts")), columns, float(fitted.intercept)
+
+
+def shuffles(n: int, repeats: int, seed: int) -> list[tuple[int, int]]:
+    """Different orders of ``n`` rows as (factor, shift): position p takes the value of position (factor p + shift) mod n."""
+    rnd = random.Random(seed)
+    out = []
+    while len(out) < repeats:
+        factor = rnd.randrange(1, min(max(n, 2), 1 << 20))
+        if math.gcd(factor, n) == 1:
+            out.append((factor, rnd.randrange(n)))
+    return out
+
+
+def permuted_recall(rows: DataFrame, columns: list[str], intercept: float, threshold: float, repeats: int, seed: int) -> DataFrame:
+    """Recall as it is and with each column shuffled, averaged over ``repeats`` shuffles: one row per column.
+
+    ``rows`` are those of :func:`column_parts`. Log odds are a sum over the
+    columns, so a shuffled column is scored in place: its part is taken out and
+    the part of the row that gives the value is put in. Only defaulters need new
+    scores, and each meets one giving row per shuffle, which serves all columns.
+    Rows stand in the order of a seeded hash.
+    """
+    ranked = cut_lineage(sp.hash_rank(rows, [], ID, seed))
+    n = ranked.count()
+    limit = math.log(threshold / (1 - threshold)) - intercept
+    total = F.aggregate("parts", F.lit(0.0), lambda a, x: a + x)
+    orders = F.array(*[F.pmod(F.col("_rank") * F.lit(f) + F.lit(s), F.lit(n)).cast("long") for f, s in (shuffles(n, repeats, seed) if n else [])])
+    asked = ranked.where(F.col(LABEL) == 1).select("parts", total.alias("total"), F.explode(orders).alias("_from"))
+    givers = ranked.select(F.col("_rank").cast("long").alias("_from"), F.col("parts").alias("given"))
+    met = asked.join(givers, "_from")
+
+    def share(hit: F.Column) -> F.Column:
+        return ratio0(count_when(hit), F.count(F.lit(1)))
+
+    changed = [F.col("total") - F.get("parts", F.lit(k)) + F.get("given", F.lit(k)) for k in range(len(columns))]
+    found = met.agg(share(F.col("total") >= limit).alias("baseline_recall"), F.array(*[share(c >= limit) for c in changed]).alias("_r"))
+    names = F.array(*[F.lit(c) for c in columns])
+    return found.select("baseline_recall", F.explode(F.arrays_zip(names.alias("c"), F.col("_r").alias("r"))).alias("_e")).select(
+        F.col("_e.c").alias("column_name"), "baseline_recall", F.col("_e.r").alias("mean_permuted_recall")
     )
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = SEED) -> DataFrame:
+    """Mean loss of test recall at the chosen threshold when each raw column is shuffled across test rows."""
+    train, test = split(_apps(spark, data_dir))
+    model = train_default(train, "logistic", {"regParam": LOGISTIC_REG})
+    rows, columns, intercept = column_parts(model, test)
+    recall = permuted_recall(rows, columns, intercept, model.threshold, repeats, seed)
+    return recall.withColumn("importance", F.col("baseline_recall") - F.col("mean_permuted_recall"))
+
+
 def shap_contributions(spark: SparkSession, data_dir: str, background_rows: int = 1000) -> DataFrame:
     """Interventional Shapley values of the logistic default model's margin per test row and input slot.
 

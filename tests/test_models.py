@@ -68,3 +68,32 @@ def test_stream_scoring_equals_batch(spark, data_root, folder):
     stream = sorted(tuple(r[c] for c in cols) for r in stream_scoring(spark, data_dir).select(*cols).collect())
     assert batch == stream
     assert len({r[0] for r in batch}) == len(batch)
+
+
+def test_shuffled_columns_are_scored_as_if_the_rows_were_rewritten(spark, planted):
+    from lendwatch.operators import sampling as sp
+    from lendwatch.plans.modeling import column_parts, permuted_recall, shuffles
+
+    train, test = planted.where(F.col("SK_ID_CURR") % 5 != 0), planted.where(F.col("SK_ID_CURR") % 5 == 0)
+    model = train_default(train, "logistic")
+    rows, columns, intercept = column_parts(model, test)
+    got = {r.column_name: r for r in permuted_recall(rows, columns, intercept, model.threshold, 2, 7).collect()}
+    assert set(got) == set(planted.columns) - {"SK_ID_CURR", "TARGET"}
+    base = sp.hash_rank(test, [], "SK_ID_CURR", 7).orderBy("_rank").drop("_rank").toPandas()
+    assert max(got, key=lambda c: got[c].baseline_recall - got[c].mean_permuted_recall) == "EXT_SOURCE_2"
+
+    def recall(pdf) -> float:
+        clean = [tuple(None if v != v else v for v in r) for r in pdf[planted.columns].itertuples(index=False)]
+        scored = model.score(spark.createDataFrame(clean, planted.schema)).toPandas()
+        return (scored.score[scored.TARGET == 1] >= model.threshold).mean()
+
+    assert got["EXT_SOURCE_2"].baseline_recall == pytest.approx(recall(base))
+    for column in ("EXT_SOURCE_2", "CODE_GENDER"):
+        values = []
+        for factor, shift in shuffles(len(base), 2, 7):
+            givers = (np.arange(len(base)) * factor + shift) % len(base)
+            assert len(set(givers)) == len(base)
+            values.append(recall(base.assign(**{column: base[column].to_numpy()[givers]})))
+        assert got[column].mean_permuted_recall == pytest.approx(np.mean(values))
+    nobody = permuted_recall(rows.limit(0), columns, intercept, model.threshold, 2, 7).collect()
+    assert {r.baseline_recall for r in nobody} == {0.0}
