@@ -8,6 +8,8 @@ its target.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +24,13 @@ TARGET_SHARES = (0.9, 0.1, 0.0)
 HEADROOM = 1.25
 SAMPLE_ROWS = 10_000
 BUCKETS = 1 << 18
+SURPRISE = 3.5
 MARKS = 4
 LEARNING_STEPS = 120
-MIXING_STEPS = 60
 TOLERANCE = 0.01
+LEAST_GAIN = 0.001
+
+log = logging.getLogger(__name__)
 
 
 def terms(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -73,6 +78,20 @@ def fit_logistic(who: np.ndarray, what: np.ndarray, value: np.ndarray, label: np
     return weights
 
 
+def telling_features(who: np.ndarray, what: np.ndarray, label: np.ndarray, classes: int) -> np.ndarray:
+    """Which features occur in a class clearly more or less often than by chance, by ``SURPRISE`` deviations.
+
+    All others would only teach the model to know single documents again. The
+    marks always count.
+    """
+    seen = np.bincount(what, minlength=MARKS + BUCKETS)
+    telling = np.arange(MARKS + BUCKETS) < MARKS
+    for k in range(classes):
+        expected = seen * np.mean(label == k)
+        telling |= np.abs(np.bincount(what[label[who] == k], minlength=len(seen)) - expected) > SURPRISE * np.sqrt(expected + 1)
+    return telling
+
+
 def label_domains(labels: DataFrame) -> DataFrame:
     """A domain number per labelled document: toxic, else rough (poor quality), else clean.
 
@@ -104,7 +123,10 @@ def learn_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     sizes = np.diff(rows.column("what").chunk(0).offsets.to_numpy())
     what = rows.column("what").chunk(0).flatten().to_numpy()
     value = rows.column("value").chunk(0).flatten().to_numpy()
-    return fit_logistic(np.repeat(np.arange(len(sizes)), sizes), what, value, rows.column("domain").to_numpy(), len(DOMAINS))
+    who = np.repeat(np.arange(len(sizes)), sizes)
+    label = rows.column("domain").to_numpy()
+    telling = telling_features(who, what, label, len(DOMAINS))[what]
+    return fit_logistic(who[telling], what[telling], value[telling], label, len(DOMAINS))
 
 
 def domain_posteriors(docs: DataFrame, weights: np.ndarray | None, keep: list[str], text_col: str = "text") -> DataFrame:
@@ -138,15 +160,18 @@ def rate(slopes: list[np.ndarray]) -> Column:
     return F.aggregate(steps, known, lambda r, s: F.greatest(F.lit(0.0), r - change(s)))
 
 
-def fit_rates(members: DataFrame, shares: tuple[float, ...] = TARGET_SHARES, headroom: float = HEADROOM) -> Column:
-    """Rates that bring the expected tokens of every domain to its share of the mix.
+def fit_rates(members: DataFrame, shares: tuple[float, ...] = TARGET_SHARES, headroom: float = HEADROOM) -> tuple[Column, np.ndarray]:
+    """Rates that bring the expected tokens of every domain to its share of the mix, and the shares that they reach.
 
     ``members`` has ``tokens`` and ``posterior``. The mix is sized such that the
     first domain needs ``headroom`` times the tokens it has, so its documents
     are used at least about once. Every step aggregates one number per domain
     over all documents; the rate of a document follows from its posterior and
     these numbers, so no per-document state is kept between steps. The steps end
-    when the gaps add up to ``TOLERANCE`` of all tokens. Domains are weighted by the inverse of their tokens, which makes a step of length 1 safe.
+    when the gaps add up to ``TOLERANCE`` of all tokens, or when a step closes
+    less than ``LEAST_GAIN`` of them: then no rates come closer, for instance
+    because a domain has no document of its own. Domains are weighted by the
+    inverse of their tokens, which makes a step of length 1 safe.
     """
 
     def totals(use: Column) -> np.ndarray:
@@ -156,24 +181,35 @@ def fit_rates(members: DataFrame, shares: tuple[float, ...] = TARGET_SHARES, hea
     owned = np.maximum(totals(F.lit(1.0)), 1e-9)
     target = np.array(shares) * headroom * owned[0] / shares[0]
     slopes: list[np.ndarray] = []
-    while len(slopes) < MIXING_STEPS:
-        gap = totals(rate(slopes)) - target
-        if np.abs(gap).sum() <= TOLERANCE * owned.sum():
+    before = np.inf
+    while True:
+        mixed = totals(rate(slopes))
+        # what the steps make smaller: squared gaps, weighted as the domains are
+        gap = mixed - target
+        left = float((gap**2 / owned).sum())
+        if np.abs(gap).sum() <= TOLERANCE * owned.sum() or left >= (1 - LEAST_GAIN) * before:
             break
+        before = left
         slopes.append(gap / owned)
-    return rate(slopes)
+    reached = mixed / max(mixed.sum(), 1e-9)
+    log.info("after %d steps the domains hold these shares of the mix: %s, wanted: %s", len(slopes), reached.round(4).tolist(), list(shares))
+    return rate(slopes), reached
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, keep: list[str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rates of use: struct ``row`` with the ``keep`` columns, ``tokens``, ``posterior``, ``rate`` and ``copies``.
+    """Rates of use: struct ``row`` with the ``keep`` columns, ``tokens``, ``posterior``, ``rate``, ``copies`` and ``reached_shares``.
 
     ``copies`` rounds the rate up or down by a hash of the id, so that it holds
-    on average. Null and empty texts count no tokens and get the rate of what
+    on average. ``reached_shares``, the same in every row, tells which share of the
+    mix each domain is expected to hold, however close that is to its target. Null and empty texts count no tokens and get the rate of what
     their few features resemble. One row per input row.
     """
     weights = learn_domains(docs, labels, id_col, text_col)
     members = stored(domain_posteriors(docs, weights, [id_col], text_col).drop("row"))
-    found = domain_posteriors(docs, weights, list(dict.fromkeys([*keep, id_col])), text_col).withColumn("rate", fit_rates(members))
+    found = domain_posteriors(docs, weights, list(dict.fromkeys([*keep, id_col])), text_col)
+    use, reached = fit_rates(members)
+    shares = F.array(*[F.lit(float(x)) for x in reached])
+    found = found.withColumns({"rate": use, "reached_shares": shares})
     chance = F.pmod(F.xxhash64(F.col(f"row.`{id_col}`"), F.lit("copies")), F.lit(1 << 20)) / (1 << 20)
     return found.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
@@ -182,4 +218,4 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate of use of every document that mixes clean, rough and toxic text 90 : 10 : 0."""
     found = mix_documents(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"), ["doc_id"])
     shares = [F.get("posterior", F.lit(k)).alias(f"p_{d}") for k, d in enumerate(DOMAINS)]
-    return found.select("row.doc_id", "tokens", *shares, "rate", "copies")
+    return found.select("row.doc_id", "tokens", *shares, "rate", "copies", "reached_shares")

@@ -163,3 +163,24 @@ def test_empty_tables(spark, docs):
     assert repeated_text.remove_repeated_text(empty, ["doc_id"]).count() == 0
     assert personal_data.mask_personal_data(empty).count() == 0
     assert language.predict_language(empty, language.learn_languages(empty), ["doc_id"]).count() == 0
+
+
+def test_mixing_knows_the_domain_of_documents_it_did_not_learn_from(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet")
+    apart = language.held_out("doc_id", 3, 1)
+    weights = mixing.learn_domains(docs, labels.where(~apart))
+    true = mixing.label_domains(labels.where(apart)).withColumnRenamed("id", "doc_id")
+    found = mixing.domain_posteriors(docs.join(true, "doc_id"), weights, ["domain"]).select("row.domain", "posterior").toPandas()
+    right = found.posterior.map(lambda p: int(np.argmax(p))) == found.domain
+    assert right.groupby(found.domain).mean().ge([0.95, 0.8, 0.6]).all()
+
+
+def test_mixing_ends_when_a_target_is_out_of_reach(spark):
+    # made-up posteriors: nothing belongs to the second domain alone, so its share stays above its target
+    rows = [(100, [0.5, 0.5, 0.0]), (0, [1.0, 0.0, 0.0])]
+    members = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    use, reached = mixing.fit_rates(members)
+    assert reached.tolist() == pytest.approx([0.5, 0.5, 0.0])
+    assert all(r[0] >= 0 for r in members.select(use).collect())
+    assert mixing.fit_rates(members.limit(0))[1].sum() == 0
