@@ -8,6 +8,7 @@ its target.
 
 from __future__ import annotations
 
+import json
 import logging
 
 import numpy as np
@@ -28,7 +29,9 @@ SURPRISE = 3.5
 MARKS = 4
 LEARNING_STEPS = 120
 TOLERANCE = 0.01
-LEAST_GAIN = 0.001
+LEAST_GAIN = 0.01
+GRID = 200
+STRIDE = 1.8
 
 log = logging.getLogger(__name__)
 
@@ -152,7 +155,8 @@ def rate(slopes: list[np.ndarray]) -> Column:
     known = F.lit(1.0)
     if not slopes:
         return known
-    steps = F.array(*[F.array(*[F.lit(float(x)) for x in s]) for s in slopes])
+    # one text constant, which Spark reads once, instead of thousands of numbers to send for a plan
+    steps = F.from_json(F.lit(json.dumps([s.tolist() for s in slopes])), "array<array<double>>")
 
     def change(slope: Column) -> Column:
         return F.aggregate(F.zip_with("posterior", slope, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
@@ -165,18 +169,24 @@ def fit_rates(members: DataFrame, shares: tuple[float, ...] = TARGET_SHARES, hea
 
     ``members`` has ``tokens`` and ``posterior``. The mix is sized such that the
     first domain needs ``headroom`` times the tokens it has, so its documents
-    are used at least about once. Every step aggregates one number per domain
-    over all documents; the rate of a document follows from its posterior and
-    these numbers, so no per-document state is kept between steps. The steps end
+    are used at least about once. The rate of a document follows from its
+    posterior and one number per step and domain, so documents with the same
+    posterior, to one part in ``GRID``, are first added up. Their number has a
+    bound, whatever the size of the corpus, and only they are read in every step. The steps end
     when the gaps add up to ``TOLERANCE`` of all tokens, or when a step closes
     less than ``LEAST_GAIN`` of them: then no rates come closer, for instance
     because a domain has no document of its own. Domains are weighted by the
-    inverse of their tokens, which makes a step of length 1 safe.
+    inverse of their tokens, which makes steps shorter than 2 safe.
     """
 
+    alike = F.transform("posterior", lambda p: F.round(p * GRID).cast("int")).alias("cell")
+    held = [F.sum(F.col("tokens") * F.get("posterior", F.lit(k))) for k in range(len(shares))]
+    cells = members.where("tokens > 0").groupBy(alike).agg(F.sum("tokens").alias("tokens"), F.array(*held).alias("held"))
+    cells = stored(cells.select("tokens", F.transform("held", lambda x: x / F.col("tokens")).alias("posterior")).coalesce(1))
+
     def totals(use: Column) -> np.ndarray:
         sums = [F.sum(F.col("tokens") * use * F.get("posterior", F.lit(k))) for k in range(len(shares))]
-        return np.array([x or 0.0 for x in members.agg(*sums).first()])
+        return np.array([x or 0.0 for x in cells.agg(*sums).first()])
 
     owned = np.maximum(totals(F.lit(1.0)), 1e-9)
     target = np.array(shares) * headroom * owned[0] / shares[0]
@@ -190,7 +200,7 @@ def fit_rates(members: DataFrame, shares: tuple[float, ...] = TARGET_SHARES, hea
         if np.abs(gap).sum() <= TOLERANCE * owned.sum() or left >= (1 - LEAST_GAIN) * before:
             break
         before = left
-        slopes.append(gap / owned)
+        slopes.append(STRIDE * gap / owned)
     reached = mixed / max(mixed.sum(), 1e-9)
     log.info("after %d steps the domains hold these shares of the mix: %s, wanted: %s", len(slopes), reached.round(4).tolist(), list(shares))
     return rate(slopes), reached
