@@ -57,18 +57,18 @@ def first_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def payload_features(rows: DataFrame, keys=("request_id",)) -> DataFrame:
-    """Typed application columns parsed from each body's ``features`` object (absent or bad values are null)."""
+def request_features(rows: DataFrame, keys=("request_id",)) -> DataFrame:
+    """Typed application columns of each request: those of its body (absent or bad values are null), or without a body
+    those of the client's application, which ``rows`` holds under their own names."""
     fields = [f for f in SCHEMAS["applications"].fields if f.name not in (ID, "TARGET")]
-    m = F.from_json(F.get_json_object("payload", "$.features"), "map<string,string>")
     cols = []
     for f in fields:
-        v = F.element_at(m, F.lit(f.name))
-        if f.dataType.simpleString() == "string":
-            cols.append(v.alias(f.name))
-        else:
-            cols.append(v.try_cast("double").cast(f.dataType).alias(f.name))
-    return rows.select(*keys, *cols)
+        v = F.element_at("_sent", F.lit(f.name))
+        if f.dataType.simpleString() != "string":
+            v = v.try_cast("double").cast(f.dataType)
+        cols.append(F.when(F.col("payload").isNull(), F.col(f.name)).otherwise(v).alias(f.name))
+    sent = F.from_json(F.get_json_object("payload", "$.features"), "map<string,string>")
+    return rows.withColumn("_sent", sent).select(*keys, *cols)
 
 
 def client_inputs(apps: DataFrame) -> F.Column:
@@ -91,40 +91,26 @@ def score_request_batch(requests: DataFrame, apps: DataFrame, model: DefaultMode
         c["error"].alias("_body_error"),
         F.when(c["feature_keys"].isNotNull(), F.get_json_object("payload", "$.features")).alias("_features"),
     )
-    known = apps.select(F.col(ID).alias("client_id"), client_inputs(apps).alias("_known"))
-    rows = rows.join(known, "client_id", "left")
+    # packed files say little about the size of the client store in memory: the join deals both sides out by client
+    known = apps.drop("TARGET").withColumnRenamed(ID, "client_id").withColumn("_known", F.lit(True))
+    rows = rows.join(known.hint("merge"), "client_id", "left")
     error = F.when(F.col("payload").isNotNull(), F.col("_body_error")).otherwise(
         F.when(F.col("client_id").isNull(), F.lit("missing_client")).when(F.col("_known").isNull(), F.lit("unknown_client"))
     )
-    inputs = F.when(F.col("payload").isNotNull(), F.col("_features")).otherwise(F.col("_known"))
+    inputs = F.when(F.col("payload").isNotNull(), F.col("_features")).when(F.col("_known"), client_inputs(apps))
     rows = rows.withColumns({"_error": error, "input_data": F.coalesce(inputs, F.lit("{}"))})
-    ok = rows.where(F.col("_error").isNull())
     keys = ["request_id", "client_id", "received_at", "input_data"]
-    by_client = ok.where(F.col("payload").isNull()).select(*keys).join(
-        apps.withColumnRenamed(ID, "client_id").drop("TARGET"), "client_id"
-    )
-    by_body = payload_features(ok.where(F.col("payload").isNotNull()), keys)
-    feats = by_client.unionByName(by_body)
-    scored = model.decide(model.score(feats, keep=tuple(keys)))
+    every = request_features(rows, (*keys, "_error"))
+    scored = model.decide(model.score(every, keep=(*keys, "_error")))
     texts = F.create_map(*[x for k, v in ERROR_TEXT.items() for x in (F.lit(k), F.lit(f"{k}: {v}"))])
-    good = scored.select(
-        *keys,
-        F.lit("ok").alias("status"),
-        F.lit(None).cast("string").alias("error_message"),
-        "score",
-        "prediction",
-        "threshold_used",
-    )
-    bad = rows.where(F.col("_error").isNotNull()).select(
+    ok = F.col("_error").isNull()
+    results = scored.select(
         *keys,
-        F.lit("error").alias("status"),
+        F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
         F.element_at(texts, F.col("_error")).alias("error_message"),
-        F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("int").alias("prediction"),
-        F.lit(None).cast("double").alias("threshold_used"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("score", "prediction", "threshold_used")],
     )
-    results = good.unionByName(bad)
-    return feats, results
+    return every.where(ok).drop("_error"), results
 
 
 def audit_rows(results: DataFrame, model_name: str = MODEL_NAME, version: str = MODEL_VERSION) -> DataFrame:

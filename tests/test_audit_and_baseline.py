@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.plans.drift import baseline_drift_history, drift_against_baseline
 from lendwatch.plans.labels import snapshot_rows
-from lendwatch.plans.scoring import audit_rows, client_inputs, first_requests, write_prediction_log
+from lendwatch.plans.scoring import audit_rows, client_inputs, default_model_for, first_requests, score_request_batch, write_prediction_log
 from lendwatch.sources.stores import append_new, read_store, store_path
 from lendwatch.sources.tables import read_table
 
@@ -25,6 +25,23 @@ def test_audit_rows_say_what_was_answered(spark):
     assert json.loads(bad.output_data) == {"status": "error", "message": "bad_json: no object"}
 
 
+def test_client_store_is_never_sent_whole_to_every_task(spark, sf0001):
+    apps = read_table(spark, sf0001, "applications")
+    client = apps.first()["SK_ID_CURR"]
+    # made-up requests: a known client, an unknown one, a body, a body without features, and nothing at all
+    asked = [("a", client, None), ("b", -1, None), ("c", client, '{"features": {"AMT_CREDIT": 5}}'), ("d", client, "{}"), ("e", None, None)]
+    requests = spark.createDataFrame(asked, "request_id string, client_id long, payload string").withColumn("received_at", F.current_timestamp())
+    feats, results = score_request_batch(requests, apps, default_model_for(spark, sf0001))
+    assert "Broadcast" not in results._jdf.queryExecution().executedPlan().toString()
+    found = {r.request_id: r for r in results.collect()}
+    assert {k: (r.error_message or "ok").split(":")[0] for k, r in found.items()} == {
+        "a": "ok", "b": "unknown_client", "c": "ok", "d": "features_not_object", "e": "missing_client"
+    }
+    assert {k for k, r in found.items() if r.score is not None and r.prediction is not None} == {"a", "c"}
+    assert json.loads(found["c"].input_data) == {"AMT_CREDIT": 5} and found["b"].input_data == "{}"
+    assert {r.request_id: r.AMT_INCOME_TOTAL is None for r in feats.collect()} == {"a": False, "c": True}
+
+
 def test_prediction_log_holds_inputs_and_grows_once(spark, sf0001):
     rows = {r.request_id: r for r in write_prediction_log(spark, sf0001).collect()}
     path = store_path(spark, "prediction_logs")
