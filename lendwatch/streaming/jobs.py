@@ -228,7 +228,7 @@ def start_scoring(spark: SparkSession, data_dir: str, folder: str, model):
     def store(batch: DataFrame, batch_id: int) -> None:
         feats, scored = score_request_batch(batch, apps, model)
         bodies = first_requests(batch).select("request_id", "payload")
-        write_batch_once(scored.join(bodies, "request_id"), results_root, batch_id)
+        write_batch_once(scored.join(bodies.hint("merge"), "request_id"), results_root, batch_id)
         # the log skips what it holds, so a batch replayed after a failure completes it
         log_request_results(spark, feats, spark.read.parquet(f"{results_root}/batch_id={batch_id}"))
 
