@@ -1,12 +1,11 @@
 """SMOTE oversampling (Chawla et al., 2002) with an exact k-nearest-neighbour search.
 
-Neighbours are found on standardised features with a uniform grid: a query
-point is compared with the points of its own and the adjacent cells (3^d
-cells), which contain every point within one cell side of it. A query whose
-k-th nearest candidate is within one cell side is therefore exact; the other
-queries go to the next round with cells twice as wide. A last round compares
-the few remaining queries with every point. No step compares all pairs of
-the data, and every answer is exact.
+Neighbours are found on standardised features. Median cuts divide the space
+into regions of a few thousand points, and every point is first compared with
+its own region. Its k-th nearest point there bounds how far the others can be, so
+a second step looks only into the regions within that distance. No step compares
+all pairs of the data, and every answer is exact. Of points at the same place,
+only the k + 1 with the smallest ids can be among the nearest of any point.
 
 Synthetic rows are then generated in parallel from ``spark.range``: row j
 takes source j modulo the minority size (in seeded-hash order), a seeded
@@ -16,14 +15,17 @@ neighbour among the source's k nearest, and a seeded u in [0, 1).
 from __future__ import annotations
 
 import math
-from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwatch.operators.sampling import hash_rank
+from lendwatch.session import cut_lineage
 
 _SCALE = float(2**31)
+REGION_POINTS = 2048
 
 
 def standardise(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
@@ -37,50 +39,86 @@ def standardise(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]:
     return df.select("*", *zs), [f"_z{i}" for i in range(len(cols))]
 
 
-def nearest_neighbours(points: DataFrame, key: str, zcols: list[str], k: int = 5, max_rounds: int = 6) -> DataFrame:
+def regions_within(x: np.ndarray, reach: np.ndarray, cuts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(row of ``x``, region) for every region that may hold a point within ``reach`` of that row; its own for reach 0."""
+    row, region = np.arange(len(x)), np.zeros(len(x), dtype=np.int64)
+    for level, cut in enumerate(cuts):
+        value, limit = x[row, level % x.shape[1]], cut[region]
+        low, high = value - reach[row] <= limit, value + reach[row] > limit
+        row, region = np.concatenate([row[low], row[high]]), np.concatenate([2 * region[low], 2 * region[high] + 1])
+    return row, region
+
+
+def median_cuts(x: np.ndarray, levels: int) -> list[np.ndarray]:
+    """For each level, where it halves each region of the level above; the levels take the dimensions in turn."""
+    cuts: list[np.ndarray] = []
+    for level in range(levels):
+        row, region = regions_within(x, np.zeros(len(x)), cuts)
+        medians = pd.Series(x[row, level % x.shape[1]]).groupby(region).median()
+        cuts.append(medians.reindex(range(2**level), fill_value=0.0).to_numpy())
+    return cuts
+
+
+def nearest_of(asked: pd.DataFrame, points: pd.DataFrame, key: str, zcols: list[str], k: int) -> pd.DataFrame:
+    """(key, nb, dist) of the ``k`` nearest ``points`` of every ``asked`` row but itself, ties by id."""
+    points = points.sort_values(key)
+    ids, x, out = points[key].to_numpy(), points[zcols].to_numpy(), []
+    for start in range(0, len(asked), 256):
+        part = asked.iloc[start : start + 256]
+        own, z = part[key].to_numpy(), part[zcols].to_numpy()
+        dist = np.sqrt(sum((z[:, i, None] - x[None, :, i]) ** 2 for i in range(len(zcols))))
+        dist[own[:, None] == ids] = np.inf
+        kth = np.partition(dist, k - 1, axis=1)[:, k - 1 : k] if len(ids) > k else np.inf
+        row, col = np.nonzero((dist <= kth) & np.isfinite(dist))
+        order = np.lexsort((col, dist[row, col], row))
+        row, col = row[order], col[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, col = row[first], col[first]
+        out.append(pd.DataFrame({key: own[row], "nb": ids[col], "dist": dist[row, col]}))
+    return pd.concat(out) if out else pd.DataFrame({key: [], "nb": [], "dist": []})
+
+
+def nearest_neighbours(points: DataFrame, key: str, zcols: list[str], k: int = 5) -> DataFrame:
     """(key, nb, dist, rank) for the k nearest other points of every point (Euclidean, ties by id)."""
-    d = len(zcols)
-    n = points.count()
-    pts = points.select(key, *zcols).persist()
+    same_place = Window.partitionBy(*zcols).orderBy(key)
+    firsts = F.array(*[F.nth_value(key, i + 1).over(same_place) for i in range(k)])
+    pts = cut_lineage(points.select(F.col(key).cast("bigint").alias(key), *zcols).select(
+        "*", F.row_number().over(same_place).alias("_copy"), firsts.alias("_firsts")
+    ))
+    n = pts.count()
     kk = min(k, max(n - 1, 0))
     if kk == 0:
         return pts.sparkSession.createDataFrame([], f"{key} bigint, nb bigint, dist double, rank int")
-    h = 4.0 / max(n / (2.0 * kk), 1.0) ** (1.0 / d)
-    offsets = [list(o) for o in product((-1, 0, 1), repeat=d)]
-    pending = pts
-    done = []
-    for r in range(max_rounds + 1):
-        last = r == max_rounds
-        side = h * 2**r
-        cell = (lambda c: F.lit(0)) if last else (lambda c: F.floor(F.col(c) / side).cast("long"))
-        cand = pts.select(
-            F.col(key).alias("nb"), *[F.col(z).alias(f"_n{i}") for i, z in enumerate(zcols)], *[cell(z).alias(f"_c{i}") for i, z in enumerate(zcols)]
-        )
-        if last:
-            q = pending.select(key, *zcols, *[F.lit(0).alias(f"_c{i}") for i in range(d)])
-        else:
-            q = pending.select(key, *zcols, F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])).alias("_off"))
-            q = q.select(key, *zcols, *[(cell(z) + F.col("_off")[i]).alias(f"_c{i}") for i, z in enumerate(zcols)])
-        pairs = q.join(cand, [f"_c{i}" for i in range(d)]).where(F.col(key) != F.col("nb"))
-        dist = F.sqrt(sum(((F.col(z) - F.col(f"_n{i}")) ** 2 for i, z in enumerate(zcols)), F.lit(0.0)))
-        near = pairs.select(key, "nb", dist.alias("dist"))
-        # candidates per query are the points of 3^d cells around it, not a whole group
-        w = Window.partitionBy(key).orderBy("dist", "nb")
-        top = near.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= kk)
-        if last:
-            done.append(top)
-            break
-        kth = top.groupBy(key).agg(F.count(F.lit(1)).alias("_got"), F.max("dist").alias("_kd"))
-        ok = kth.where((F.col("_got") == kk) & (F.col("_kd") <= side)).select(key)
-        resolved = top.join(ok, key, "left_semi").persist()
-        done.append(resolved)
-        pending = pending.join(ok, key, "left_anti").persist()
-        if pending.count() == 0:
-            break
-    out = done[0]
-    for p in done[1:]:
-        out = out.unionByName(p)
-    return out
+    few = pts.where(F.col("_copy") <= kk + 1).select(key, *zcols)
+    levels = min(15, max(0, math.ceil(math.log2(n / REGION_POINTS))))
+    # the cuts only decide how the work is dealt out, so some 32 points a region are enough to place them
+    every = max(1, n // (32 * 2**levels))
+    sample = few.where(F.pmod(F.xxhash64(key), F.lit(every)) == 0).select(*zcols).toPandas() if levels else None
+    cuts = median_cuts(sample.to_numpy(), levels) if levels else []
+
+    def place(batches):
+        for rows in batches:
+            row, region = regions_within(rows[zcols].to_numpy(), rows["_reach"].to_numpy(), cuts)
+            yield rows.iloc[row].assign(_region=region)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.mapInPandas(place, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields) + ", _region bigint")
+
+    found = f"{key} bigint, nb bigint, dist double"
+    # few bytes, much work: a fixed number of partitions keeps the regions apart
+    home = cut_lineage(placed(few.withColumn("_reach", F.lit(0.0))).drop("_reach"))
+    dealt = home.repartition(2**levels, "_region")
+    near = cut_lineage(dealt.groupBy("_region").applyInPandas(lambda rows: nearest_of(rows, rows, key, zcols, kk), found))
+    # a little more than the distance, for rounding; without k points in its own region, a point asks everywhere
+    reach = near.groupBy(key).agg(F.when(F.count("nb") == kk, F.max("dist") * (1 + 1e-9)).alias("_reach"))
+    asking = home.withColumnRenamed("_region", "_home").join(reach, key, "left").withColumn("_reach", F.coalesce("_reach", F.lit(math.inf)))
+    abroad = placed(asking).where(F.col("_region") != F.col("_home")).repartition(2**levels, "_region")
+    far = abroad.groupBy("_region").cogroup(dealt.groupBy("_region")).applyInPandas(lambda a, b: nearest_of(a, b, key, zcols, kk), found)
+    best = Window.partitionBy(key).orderBy("dist", "nb")
+    top = near.unionByName(far).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= kk)
+    # further copies have the first ones of their place as neighbours
+    copies = pts.where(F.col("_copy") > kk + 1).select(key, F.posexplode("_firsts").alias("_i", "nb"))
+    return top.unionByName(copies.select(key, "nb", F.lit(0.0).alias("dist"), (F.col("_i") + 1).alias("rank")))
 
 
 def synthesize(minority: DataFrame, key: str, cols: list[str], neighbours: DataFrame, count: int, seed: int) -> DataFrame:

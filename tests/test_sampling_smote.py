@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwatch.operators import sampling as sp
+from lendwatch.operators import smote
 from lendwatch.operators.smote import nearest_neighbours, oversample
 
 
@@ -61,6 +62,36 @@ def test_nearest_neighbours_are_exact(spark):
         assert kth[i] == pytest.approx(np.sort(d)[4], abs=1e-12)
 
 
+def test_nearest_neighbours_across_regions_and_piles(spark, monkeypatch):
+    monkeypatch.setattr(smote, "REGION_POINTS", 32)
+    rng = np.random.default_rng(5)
+    pts = np.round(rng.normal(size=(600, 2)), 2)
+    pts[100:160], pts[160:163] = pts[0], 50.0  # a pile of identical points, and a few far from all others
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "id bigint, z0 double, z1 double")
+    got = {}
+    for r in nearest_neighbours(df, "id", ["z0", "z1"], k=4).collect():
+        got.setdefault(r.id, {})[r["rank"]] = r.nb
+    for i in range(600):
+        d = np.sqrt((pts[:, 0] - pts[i, 0]) ** 2 + (pts[:, 1] - pts[i, 1]) ** 2)
+        d[i] = np.inf
+        assert [got[i][r] for r in (1, 2, 3, 4)] == np.argsort(d, kind="stable")[:4].tolist()
+
+
+def test_neighbours_of_a_large_pile_take_few_comparisons(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+    search = smote.nearest_of
+
+    def counted(asked, points, *args):
+        compared.add(len(asked) * len(points))
+        return search(asked, points, *args)
+
+    monkeypatch.setattr(smote, "nearest_of", counted)
+    df = spark.range(20000).selectExpr("id", "double(id % 3) AS z0", "0D AS z1")
+    got = nearest_neighbours(df, "id", ["z0", "z1"], k=5)
+    assert got.count() == 100000 and got.where("dist > 0").count() == 0
+    assert 0 < compared.value < 20000
+
+
 def test_oversample_points_lie_between_neighbours(spark):
     rng = np.random.default_rng(8)
     rows = [(i, int(rng.random() < 0.15), *map(float, rng.normal(size=2))) for i in range(400)]
