@@ -175,9 +175,11 @@ def oversample_encoded(train: DataFrame, nums: list[str], cats: list[str], ratio
     """
     syn = oversample(train, "TARGET", "SK_ID_CURR", SMOTE_FEATURES, ratio, k, seed)
     other = [c for c in nums if c not in SMOTE_FEATURES]
-    src = train.select(F.col("SK_ID_CURR").alias("source_id"), *[F.col(c).cast("double").alias(f"_s_{c}") for c in other], *cats)
-    nbr = train.select(F.col("SK_ID_CURR").alias("neighbour_id"), *[F.col(c).cast("double").alias(f"_b_{c}") for c in other])
-    j = syn.join(src, "source_id").join(nbr, "neighbour_id")
+    defaulters = train.where(F.col("TARGET") == 1)
+    src = defaulters.select(F.col("SK_ID_CURR").alias("source_id"), *[F.col(c).cast("double").alias(f"_s_{c}") for c in other], *cats)
+    nbr = defaulters.select(F.col("SK_ID_CURR").alias("neighbour_id"), *[F.col(c).cast("double").alias(f"_b_{c}") for c in other])
+    # whole rows take far more room in memory than in packed files: they are dealt out, not sent to every task
+    j = syn.join(src.hint("merge"), "source_id").join(nbr.hint("merge"), "neighbour_id")
     rows = j.select(
         (-(F.col("synthetic_index") + 1)).cast("bigint").alias("SK_ID_CURR"),
         F.lit(1).alias("TARGET"),
@@ -186,4 +188,4 @@ def oversample_encoded(train: DataFrame, nums: list[str], cats: list[str], ratio
         *cats,
     )
     base = train.select("SK_ID_CURR", "TARGET", *[F.col(c).cast("double").alias(c) for c in nums], *cats)
-    return base.unionByName(rows.select(base.columns))
+    return base.unionByName(cut_lineage(rows.select(base.columns)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.operators import sampling as sp
 from lendwatch.operators import smote
-from lendwatch.operators.smote import nearest_neighbours, oversample
+from lendwatch.operators.smote import SMOTE_FEATURES, nearest_neighbours, oversample, oversample_encoded
 
 
 def _labelled(spark, n=1000, pos_share=0.13):
@@ -105,3 +105,16 @@ def test_oversample_points_lie_between_neighbours(spark):
         src, nb = by_id[s.source_id], by_id[s.neighbour_id]
         assert src[1] == nb[1] == 1 and s.source_id != s.neighbour_id and 0 <= s.u <= 1
         assert s.a == pytest.approx(src[2] + s.u * (nb[2] - src[2]))
+
+
+def test_encoded_synthetic_rows_are_made_without_sending_whole_rows_to_every_task(spark):
+    rng = np.random.default_rng(9)
+    cols = [*SMOTE_FEATURES, "CNT_CHILDREN"]
+    rows = [(i, int(i < 12), *map(float, rng.normal(size=len(cols))), "ab"[i % 2]) for i in range(80)]
+    schema = "SK_ID_CURR bigint, TARGET int, " + ", ".join(f"{c} double" for c in cols) + ", CODE_GENDER string"
+    out = oversample_encoded(spark.createDataFrame(rows, schema), cols, ["CODE_GENDER"])
+    assert "Broadcast" not in out._jdf.queryExecution().executedPlan().toString()
+    made = out.where("SK_ID_CURR < 0").collect()
+    children = [r[2 + cols.index("CNT_CHILDREN")] for r in rows[:12]]
+    assert len(made) == 34 - 12 and out.count() == 80 + 22
+    assert all(r.TARGET == 1 and min(children) <= r.CNT_CHILDREN <= max(children) for r in made)
