@@ -1,8 +1,8 @@
 """Per-key statistics of child tables, named ``<prefix>__<column>__<stat>``.
 
-All are single ``groupBy().agg()`` calls: Spark runs a partial aggregate on
-the map side before the shuffle, so a key holding a third of the rows costs
-one partial row per input partition, not a skewed task.
+Few columns take a single ``groupBy().agg()`` call: Spark runs a partial
+aggregate on the map side before the shuffle. Many columns are dealt out by key
+first, since five statistics a column take more room than the few rows of a key.
 """
 
 from __future__ import annotations
@@ -64,9 +64,10 @@ def _aggregate_long(base: DataFrame, key: str, prefix: str, cols: list[str], sta
     Hundreds of columns times five statistics as separate aggregate
     expressions compile into one enormous generated class; five statistics
     over a (key, column) group compile small, and the pivot restores the
-    wide layout with one aggregate buffer per statistic.
+    wide layout with one aggregate buffer per statistic. Rows are shuffled once,
+    in their wide form: all later steps group by the key, so they stay in place.
     """
-    long = base.select(
+    long = base.select(key, *cols).repartition(key).select(
         key,
         F.explode(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols])).alias("_u"),
     ).select(key, "_u._col", "_u._v")

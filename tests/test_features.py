@@ -100,3 +100,27 @@ def test_cleaning_rules(spark):
     assert (norm[1].FLAG_OWN_CAR, norm[2].FLAG_OWN_CAR, norm[3].FLAG_OWN_CAR) == (1, 0, 1)
     assert norm[2].NAME_CONTRACT_TYPE == norm[3].NAME_CONTRACT_TYPE == "cash loan"
     assert norm[2].NAME_TYPE_SUITE == "unknown" and norm[1].CODE_GENDER == -1
+
+
+def test_wide_statistics_shuffle_rows_once(spark):
+    from lendwatch.operators.aggregation import WIDE_LIMIT, aggregate_numeric
+
+    cols = [f"c{i}" for i in range(WIDE_LIMIT + 1)]
+    rows = [(1, *[float(i) for i in range(len(cols))]), (1, *[float(i + 2) for i in range(len(cols))]), (2, *[None] * len(cols)), (None, *[1.0] * len(cols))]
+    out = aggregate_numeric(spark.createDataFrame(rows, "k long, " + ", ".join(f"{c} double" for c in cols)), "k", "t")
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r.k: r for r in out.collect()}
+    assert set(got) == {1, 2}
+    for i, c in enumerate(cols):
+        assert [got[1][f"t__{c}__{s}"] for s in ("mean", "max", "min", "sum")] == [i + 1, i + 2, i, 2 * i + 2]
+        assert abs(got[1][f"t__{c}__std"] - 2**0.5) < 1e-12
+        assert [got[2][f"t__{c}__{s}"] for s in ("mean", "max", "min", "sum", "std")] == [None, None, None, 0, None]
+
+
+def test_loan_counts_need_no_history(spark):
+    from lendwatch.plans.features import previous_loans_rollup
+    from lendwatch.sources.tables import SCHEMAS
+
+    names = ("previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments")
+    plan = previous_loans_rollup(*[spark.createDataFrame([], SCHEMAS[n]) for n in names])._jdf.queryExecution().analyzed().toString()
+    assert plan.count("Join LeftOuter") == 3
