@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendwatch.functions.features import build_model_features
 from lendwatch.operators.models import ID, DefaultModel
+from lendwatch.operators.sampling import spread
 from lendwatch.operators.smote import oversample
 from lendwatch.session import prepare
 from lendwatch.sources.requests import request_checks
@@ -42,7 +43,7 @@ def default_model_for(spark: SparkSession, data_dir: str) -> DefaultModel:
     rows = labelled(read_table(spark, data_dir, "applications"))
     key = (spark.sparkContext.applicationId, data_dir, content_key(rows))
     if key not in _MODELS:
-        _MODELS[key] = train_default(rows, "logistic", served=True)
+        _MODELS[key] = train_default(spread(rows), "logistic", served=True)
     return _MODELS[key]
 
 

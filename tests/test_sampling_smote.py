@@ -118,3 +118,16 @@ def test_encoded_synthetic_rows_are_made_without_sending_whole_rows_to_every_tas
     children = [r[2 + cols.index("CNT_CHILDREN")] for r in rows[:12]]
     assert len(made) == 34 - 12 and out.count() == 80 + 22
     assert all(r.TARGET == 1 and min(children) <= r.CNT_CHILDREN <= max(children) for r in made)
+
+
+def test_stored_folds_and_parts_are_dealt_out_over_tasks(spark, monkeypatch):
+    from lendwatch.plans.modeling import folds, split
+
+    monkeypatch.setattr(sp, "TASK_ROWS", 100)
+    rows = spark.range(1000).coalesce(1).select(F.col("id").alias("SK_ID_CURR"), (F.col("id") % 4 == 0).cast("int").alias("TARGET"))
+    folded = folds(rows, 5)
+    assert len(folded.inputFiles()) == 10
+    assert [r["count"] for r in folded.groupBy("fold").count().collect()] == [200] * 5
+    train, test = split(rows)
+    assert sum("part=train" in f for f in train.inputFiles()) == 10
+    assert (train.count(), test.count()) == (800, 200)
