@@ -124,3 +124,10 @@ def test_loan_counts_need_no_history(spark):
     names = ("previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments")
     plan = previous_loans_rollup(*[spark.createDataFrame([], SCHEMAS[n]) for n in names])._jdf.queryExecution().analyzed().toString()
     assert plan.count("Join LeftOuter") == 3
+
+
+def test_credit_counts_need_no_monthly_history(spark):
+    from lendwatch.plans.features import bureau_rollup
+
+    tables = [spark.createDataFrame([], SCHEMAS[n]) for n in ("bureau", "bureau_balance")]
+    assert bureau_rollup(*tables)._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 1
