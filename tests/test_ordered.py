@@ -89,3 +89,13 @@ def test_cost_curve_grid(spark):
         fp = sum(1 for _, s, y in rows if s >= t and y == 0)
         assert (curve[t].fn, curve[t].fp) == (fn, fp)
     assert sum(r.is_optimum for r in curve.values()) == 1
+
+
+def test_totals_over_many_ranges(spark, monkeypatch):
+    from lendwatch.operators import ordered
+
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 7)
+    df = spark.range(900).selectExpr("id % 3 AS g", "CAST(id AS DOUBLE) AS v", "1L AS n")
+    out = ordered.running_totals(df, ["g"], "v", ["n"], with_next=True)
+    got = out.collect()
+    assert all(r.n_below == r.v // 3 and r.next_value == (r.v + 3 if r.v < 897 else None) for r in got) and len(got) == 900
