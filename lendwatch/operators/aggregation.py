@@ -2,12 +2,12 @@
 
 Few columns take a single ``groupBy().agg()`` call: Spark runs a partial
 aggregate on the map side before the shuffle. Many columns are dealt out by key
-first, since five statistics a column take more room than the few rows of a key.
+first, since their statistics take more room than the few rows of a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,24 +38,32 @@ def aggregate_numeric(
     exclude: Sequence[str] = (),
     stats: Sequence[str] = STATS,
     columns: Sequence[str] | None = None,
+    wanted: Callable[[str], bool] | None = None,
 ) -> DataFrame:
     """Mean, max, min, sum (0 when all null) and sample deviation of each numeric column per key.
 
     Null keys are dropped. With no numeric column the distinct keys are returned.
+    ``wanted`` says by name which statistics to compute; all by default.
     """
     skip = set(exclude) | {key}
     cols = list(columns) if columns is not None else [
         f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip
     ]
+    names = {(c, stat): f"{prefix}__{c}__{stat}" for c in cols for stat in stats}
+    names = {pair: name for pair, name in names.items() if wanted is None or wanted(name)}
     base = df.where(F.col(key).isNotNull())
-    if not cols:
+    if not names:
         return base.select(key).distinct()
-    if len(cols) <= WIDE_LIMIT:
-        return base.groupBy(key).agg(*[_stat(c, s).alias(f"{prefix}__{c}__{s}") for c in cols for s in stats])
-    return _aggregate_long(base, key, prefix, cols, stats)
+    used = list(dict.fromkeys(c for c, _ in names))
+    if len(names) > LONG_LIMIT:
+        return _aggregate_long(base, key, prefix, used, stats).select(key, *names.values())
+    if len(used) > WIDE_LIMIT:
+        base = base.select(key, *used).repartition(key)
+    return base.groupBy(key).agg(*[_stat(*pair).alias(name) for pair, name in names.items()])
 
 
-WIDE_LIMIT = 12
+WIDE_LIMIT = 12  # columns: with more, rows are shuffled before they are aggregated
+LONG_LIMIT = 400  # statistics: with more, one aggregate expression each would take too long to compile
 
 
 def _aggregate_long(base: DataFrame, key: str, prefix: str, cols: list[str], stats: Sequence[str]) -> DataFrame:
